@@ -70,7 +70,25 @@ RAW_COLUMN_NAMES: list[str] = [name for name, _, _ in RAW_COLUMNS]
 
 RAW_DDL: str = ", ".join(f"{name} {dtype}" for name, dtype, _ in RAW_COLUMNS)
 
-RAW_SCHEMA: T.StructType = T.StructType.fromDDL(RAW_DDL)
+
+
+def spark_type(declared: str) -> T.DataType:
+    """Spark type of a declared column type: int, string, date or decimal(p,s)."""
+    if declared == "int":
+        return T.IntegerType()
+    if declared == "string":
+        return T.StringType()
+    if declared == "date":
+        return T.DateType()
+    if declared.startswith("decimal(") and declared.endswith(")"):
+        precision, scale = declared[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    raise ValueError(f"unsupported declared type {declared!r}")
+
+
+RAW_SCHEMA: T.StructType = T.StructType(
+    [T.StructField(name, spark_type(dtype), True) for name, dtype, _ in RAW_COLUMNS]
+)
 
 SALE_KEYS: list[str] = ["sale_customer_id", "sale_product_id", "sale_seller_id", "sale_date"]
 
