@@ -293,3 +293,14 @@ def report_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = rep.build_reports(_inputs(spark, tables_dir))
     report_job.publish_reports(spark, reports, sink, raise_on_failure=True)
     return report_job.report_row_counts(sink)
+
+
+# Drop-folder checks over the landing table -------------------------------------
+
+
+def duplicate_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed .csv files whose content repeats an earlier-landed file."""
+    from salesmart.operators.ingest import duplicate_file_deliveries as copies
+    from salesmart.sources.tables import read_table
+
+    return copies(read_table(spark, tables_dir, "landing_files"))

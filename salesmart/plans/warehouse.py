@@ -68,6 +68,9 @@ class _FileSystem:
         if not self._fs.rename(tmp, target):
             raise OSError(f"could not publish commit record {p}")
 
+    def delete(self, p: str) -> None:
+        self._fs.delete(self._path(p), True)
+
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self._path(p))
         try:
@@ -103,6 +106,10 @@ class Version:
         self.written[table] = rows
         return rows
 
+    def discard(self) -> None:
+        """Remove this version's folder; it was never published, so no reader saw it."""
+        self.warehouse._fs.delete(f"{self.warehouse.root}/{self.namespace}/{self.version}")
+
     def commit(self) -> None:
         """Publish every table written so far, all at once."""
         record = {"version": self.version, "mode": self.mode, "tables": self.written}
