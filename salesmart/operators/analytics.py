@@ -313,7 +313,7 @@ def rating_sales_correlation(fact: DataFrame, dim_product: DataFrame) -> DataFra
     """Pearson correlation of a product's mean rating (over its versions) and its
     units sold, one pair per product id; both sides are aggregated to one row per
     id before they meet, so versions never multiply sales. NaN when undefined."""
-    ratings = dim_product.groupBy("product_id").agg(F.avg("rating").alias("rating"))
+    ratings = dim_product.groupBy("product_id").agg(F.avg(F.col("rating").cast("double")).alias("rating"))
     units = fact.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     pairs = ratings.join(units, "product_id").where(
         F.col("rating").isNotNull() & F.col("units").isNotNull()
