@@ -19,11 +19,28 @@ from salesmart.sources.sinks import WarehouseSink
 from salesmart.sources.tables import read_raw
 
 
+class _Inputs(dict):
+    """Report inputs built on first use: the raw table and the star tables from it."""
+
+    _BUILDERS = {
+        "dim_customer": star.dim_customer,
+        "dim_product": star.dim_product,
+        "dim_seller": star.dim_seller,
+        "dim_date": star.dim_date,
+        "fact_sales": star.fact_sales,
+    }
+
+    def __init__(self, raw: DataFrame):
+        super().__init__(raw=raw)
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = self._BUILDERS[name](self["raw"])
+        self[name] = df
+        return df
+
+
 def _inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    raw = read_raw(spark, tables_dir)
-    tables = star.build_star(raw)
-    tables["raw"] = raw
-    return tables
+    return _Inputs(read_raw(spark, tables_dir))
 
 
 def publish_report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -477,3 +494,34 @@ def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.operators import audits
 
     return audits.dimension_key_conflicts(read_raw(spark, tables_dir))
+
+
+# Approximate aggregates and identity -------------------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month (HyperLogLog++)."""
+    from salesmart.operators import approx
+
+    return approx.approx_distinct_customers_by_month(_fact(spark, tables_dir))
+
+
+def approx_check_percentiles_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the sale total per store."""
+    from salesmart.operators import approx
+
+    return approx.approx_check_percentiles_by_store(read_raw(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter product ids by units sold, from mergeable per-partition summaries."""
+    from salesmart.operators import approx
+
+    return approx.approx_top_products(_fact(spark, tables_dir))
+
+
+def customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids grouped into persons by shared email or name and postal code."""
+    from salesmart.operators import identity
+
+    return identity.customer_identity_resolution(read_raw(spark, tables_dir))
