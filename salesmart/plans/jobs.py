@@ -525,3 +525,27 @@ def customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFr
     from salesmart.operators import identity
 
     return identity.customer_identity_resolution(read_raw(spark, tables_dir))
+
+
+# Models ------------------------------------------------------------------------
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer segments by recency, frequency and spend (k-means)."""
+    from salesmart.operators import models
+
+    return models.customer_segments_kmeans(_fact(spark, tables_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue forecast for the twelve months after the last month with sales."""
+    from salesmart.operators import models
+
+    return models.monthly_revenue_forecast(_fact(spark, tables_dir))
+
+
+def rating_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing product ratings predicted from product attributes."""
+    from salesmart.operators import models
+
+    return models.rating_imputation(star.conformed_dim_product(read_raw(spark, tables_dir)))

@@ -88,6 +88,7 @@ class Version:
     version: str
     mode: str = "overwrite"
     written: dict[str, int | None] = field(default_factory=dict)
+    tag: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.warehouse.root}/{self.namespace}/{self.version}/{table}"
@@ -112,7 +113,7 @@ class Version:
 
     def commit(self) -> None:
         """Publish every table written so far, all at once."""
-        record = {"version": self.version, "mode": self.mode, "tables": self.written}
+        record = {"version": self.version, "mode": self.mode, "tables": self.written, "tag": self.tag}
         self.warehouse._fs.write_text_atomically(
             self.warehouse._commit_path(self.namespace, self.version), json.dumps(record)
         )
@@ -130,14 +131,20 @@ class Warehouse:
     def _commit_path(self, namespace: str, version: str) -> str:
         return f"{self.root}/{namespace}/{COMMITS}/{version}.json"
 
-    def begin(self, namespace: str, mode: str = "overwrite") -> Version:
+    def begin(self, namespace: str, mode: str = "overwrite", tag: str | None = None) -> Version:
+        """Start a new version. ``tag`` names the unit of work it publishes (such as
+        a stream's micro-batch), so a replay can see that it is already published."""
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown publish mode {mode!r}")
-        return Version(self, namespace, _new_version(), mode)
+        return Version(self, namespace, _new_version(), mode, tag=tag)
 
-    def publish(self, namespace: str, tables: dict[str, DataFrame], mode: str = "overwrite") -> dict[str, int]:
+    def published_tags(self, namespace: str) -> set[str]:
+        return {r["tag"] for r in self.commits(namespace) if r.get("tag")}
+
+    def publish(self, namespace: str, tables: dict[str, DataFrame], mode: str = "overwrite",
+                tag: str | None = None) -> dict[str, int]:
         """Write all ``tables`` into one new version and publish them together."""
-        version = self.begin(namespace, mode)
+        version = self.begin(namespace, mode, tag)
         for name, df in tables.items():
             version.write(name, df)
         version.commit()
