@@ -84,6 +84,7 @@ def incremental_star_refresh(batch: DataFrame, warehouse: Warehouse, raw_namespa
     star's after the raw table's.
     """
     current = read_star(warehouse)
+    batch = batch.persist()
     additions: dict[str, DataFrame] = {
         "dim_customer": star.dim_customer(batch).subtract(current["dim_customer"]),
         "dim_product": star.dim_product(batch).subtract(current["dim_product"]),
@@ -93,5 +94,8 @@ def incremental_star_refresh(batch: DataFrame, warehouse: Warehouse, raw_namespa
         ),
         "fact_sales": star.fact_sales(batch),
     }
-    warehouse.publish(raw_namespace, {raw_table: batch}, mode="append")
-    return warehouse.publish(STAR, additions, mode="append")
+    try:
+        warehouse.publish(raw_namespace, {raw_table: batch}, mode="append")
+        return warehouse.publish(STAR, additions, mode="append")
+    finally:
+        batch.unpersist()

@@ -23,3 +23,12 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str = "mock_data") -> D
     every downstream expression sees the declared decimals and dates.
     """
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, name))
+
+
+def overwrite_table(df: DataFrame, warehouse, namespace: str, table: str) -> int:
+    """Replace a warehouse table with ``df``'s rows, names and types; errors propagate.
+
+    The new rows are written aside and published in one step, so readers see the
+    old table or the new one, never a mix. Returns the number of rows written.
+    """
+    return warehouse.publish(namespace, {table: df})[table]
