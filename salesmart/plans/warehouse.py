@@ -89,16 +89,20 @@ class Version:
     mode: str = "overwrite"
     written: dict[str, int | None] = field(default_factory=dict)
     tag: str | None = None
+    modes: dict[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.warehouse.root}/{self.namespace}/{self.version}/{table}"
 
-    def write(self, table: str, df: DataFrame) -> int:
+    def write(self, table: str, df: DataFrame, mode: str | None = None) -> int:
         """Write one table of this version and return the number of rows written.
 
-        The count is observed during the write itself, so the table is not
-        scanned a second time.
+        ``mode`` overrides the version's mode for this table (``append`` adds the
+        rows to the table, ``overwrite`` replaces it). The count is observed during
+        the write itself, so the table is not scanned a second time.
         """
+        if mode:
+            self.modes[table] = mode
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             self.path(table)
@@ -113,7 +117,8 @@ class Version:
 
     def commit(self) -> None:
         """Publish every table written so far, all at once."""
-        record = {"version": self.version, "mode": self.mode, "tables": self.written, "tag": self.tag}
+        record = {"version": self.version, "mode": self.mode, "tables": self.written, "tag": self.tag,
+                  "modes": self.modes}
         self.warehouse._fs.write_text_atomically(
             self.warehouse._commit_path(self.namespace, self.version), json.dumps(record)
         )
@@ -162,7 +167,7 @@ class Warehouse:
             if table not in record["tables"]:
                 continue
             path = f"{self.root}/{namespace}/{record['version']}/{table}"
-            if record["mode"] == "overwrite":
+            if record.get("modes", {}).get(table, record["mode"]) == "overwrite":
                 paths = [path]
             else:
                 paths.append(path)
