@@ -344,3 +344,141 @@ def mart(subject: str, reports: dict[str, DataFrame]) -> DataFrame:
 def build_reports(tables: dict[str, DataFrame], names: list[str] | None = None) -> dict[str, DataFrame]:
     """Lazy report DataFrames by name from the star tables and the raw table."""
     return {n: REPORTS[n](tables) for n in (names or list(REPORTS))}
+
+
+# Shared aggregation for the whole report job ----------------------------------
+
+
+def fact_rollup(fact: DataFrame) -> DataFrame:
+    """One pass over the fact giving its totals per product id, per customer id and
+    per calendar month (grouping sets), tagged by ``level``.
+
+    Seven reports need only these totals, so a report job scans the fact once.
+    """
+    rolled = fact.groupingSets(
+        [["product_id"], ["customer_id"], ["year", "month"]],
+        "product_id", "customer_id",
+        F.year("full_date").alias("year"), F.month("full_date").alias("month"),
+    ).agg(
+        F.sum("quantity").alias("units"),
+        F.sum("total_price").alias("revenue"),
+        F.count("total_price").alias("priced"),
+        F.count(F.lit(1)).alias("sales"),
+        F.grouping("product_id").alias("g_product"),
+        F.grouping("customer_id").alias("g_customer"),
+    )
+    level = (
+        F.when(F.col("g_product") == 0, F.lit("product"))
+        .when(F.col("g_customer") == 0, F.lit("customer"))
+        .otherwise(F.lit("month"))
+    )
+    return rolled.select(level.alias("level"), "product_id", "customer_id", "year", "month",
+                         "units", "revenue", "priced", "sales")
+
+
+RAW_LEVELS = {
+    "store": ["store_name"],
+    "city": ["store_city", "store_country"],
+    "supplier": ["supplier_name"],
+    "supplier_country": ["supplier_country"],
+}
+
+
+def raw_rollup(raw: DataFrame) -> DataFrame:
+    """One pass over the raw table giving revenue and list-price totals per store,
+    store city, supplier and supplier country (grouping sets), tagged by ``level``.
+
+    A NULL name is a group of its own; ``grouping`` tells it from a subtotal.
+    """
+    cols = ["store_name", "store_city", "store_country", "supplier_name", "supplier_country"]
+    rolled = raw.groupingSets([RAW_LEVELS[k] for k in RAW_LEVELS], *cols).agg(
+        F.sum("sale_total_price").alias("revenue"),
+        F.count("sale_total_price").alias("priced"),
+        F.sum("product_price").alias("list_total"),
+        F.count("product_price").alias("listed"),
+        *[F.grouping(c).alias(f"g_{c}") for c in cols],
+    )
+    level = F.lit(None).cast("string")
+    for name, keys in reversed(list(RAW_LEVELS.items())):
+        present = F.lit(True)
+        for c in cols:
+            present = present & (F.col(f"g_{c}") == (0 if c in keys else 1))
+        level = F.when(present, F.lit(name)).otherwise(level)
+    return rolled.select(level.alias("level"), *cols, "revenue", "priced", "list_total", "listed")
+
+
+def build_reports_shared(tables: dict[str, DataFrame], fact_totals: DataFrame,
+                         raw_totals: DataFrame) -> dict[str, DataFrame]:
+    """The 18 reports, with the fact and raw-table reports derived from the shared
+    rollups (``fact_rollup``, ``raw_rollup``) instead of their own scans."""
+    by_product = fact_totals.where(F.col("level") == "product")
+    by_customer = fact_totals.where(F.col("level") == "customer")
+    by_month = fact_totals.where(F.col("level") == "month")
+    dim_product, dim_customer = tables["dim_product"], tables["dim_customer"]
+
+    def joined(dim, per_id, key, keys, measure, out, out_type):
+        return (
+            dim.select(key, *keys).join(per_id.select(key, F.col(measure).alias("part")), key)
+            .groupBy(*keys).agg(F.sum("part").cast(out_type).alias(out))
+        )
+
+    def joined_mean(dim, per_id, key, keys, out):
+        grouped = (
+            dim.select(key, *keys).join(per_id.select(key, "revenue", "priced"), key)
+            .groupBy(*keys).agg(F.sum("revenue").alias("total"), F.sum("priced").alias("n"))
+        )
+        return grouped.select(*keys, mean_from_parts("total", "n").alias(out))
+
+    def raw_level(level, keys):
+        return raw_totals.where(F.col("level") == level).select(*keys, "revenue", "priced", "list_total", "listed")
+
+    months = by_month.select(
+        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+        "revenue", "priced", "sales",
+    )
+    shared = {
+        "top_products": _ordered(joined(dim_product, by_product, "product_id", ["name"], "units",
+                                        "total_sold", "bigint"), "total_sold", ["name"], 10),
+        "revenue_by_category": _ordered(joined(dim_product, by_product, "product_id", ["category"],
+                                               "revenue", "total_revenue", REVENUE_TYPE),
+                                        "total_revenue", ["category"]),
+        "top_customers": _ordered(joined(dim_customer, by_customer, "customer_id",
+                                         ["first_name", "last_name"], "revenue", "total_spent", REVENUE_TYPE),
+                                  "total_spent", ["first_name", "last_name"], 10),
+        "avg_check_cust": _ordered(joined_mean(dim_customer, by_customer, "customer_id",
+                                               ["first_name", "last_name"], "avg_check"),
+                                   "avg_check", ["first_name", "last_name"], 50),
+        "monthly_sales": months.select(
+            "year", "month", F.col("revenue").cast(REVENUE_TYPE).alias("total_revenue"),
+            F.col("sales").alias("total_orders"),
+        ).orderBy("year", "month"),
+        "yearly_sales": months.groupBy("year").agg(
+            F.sum("revenue").cast(REVENUE_TYPE).alias("total_revenue"),
+            F.sum("sales").cast("bigint").alias("total_orders"),
+        ).orderBy("year"),
+        "avg_monthly": months.select(
+            "year", "month", mean_from_parts("revenue", "priced").alias("avg_order_value")
+        ).orderBy("year", "month"),
+        "top_stores": _ordered(raw_level("store", ["store_name"]).select(
+            "store_name", F.col("revenue").cast(REVENUE_TYPE).alias("total_revenue")),
+            "total_revenue", ["store_name"], 5),
+        "sales_city": _ordered(raw_level("city", ["store_city", "store_country"]).select(
+            "store_city", "store_country", F.col("revenue").cast(REVENUE_TYPE).alias("total_revenue")),
+            "total_revenue", ["store_city", "store_country"]),
+        "avg_check_store": _ordered(raw_level("store", ["store_name"]).select(
+            "store_name", mean_from_parts("revenue", "priced").alias("avg_check")),
+            "avg_check", ["store_name"], 20),
+        "top_suppliers": _ordered(raw_level("supplier", ["supplier_name"]).select(
+            "supplier_name", F.col("revenue").cast(REVENUE_TYPE).alias("total_revenue")),
+            "total_revenue", ["supplier_name"], 5),
+        "avg_price_supp": _ordered(raw_level("supplier", ["supplier_name"]).select(
+            "supplier_name", mean_from_parts("list_total", "listed").alias("avg_price")),
+            "avg_price", ["supplier_name"], 20),
+        "supplier_country": _ordered(raw_level("supplier_country", ["supplier_country"]).select(
+            "supplier_country", F.col("revenue").cast(REVENUE_TYPE).alias("total_revenue")),
+            "total_revenue", ["supplier_country"]),
+    }
+    for name in ("product_rating", "customers_country", "high_low_rating", "rating_correlation",
+                 "most_reviewed"):
+        shared[name] = REPORTS[name](tables)
+    return {n: shared[n] for n in REPORTS}

@@ -290,7 +290,7 @@ def raw_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all 18 reports to the warehouse sink; one (report, ok, error) row each."""
-    reports = rep.build_reports(_inputs(spark, tables_dir))
+    reports = report_job.shared_reports(_inputs(spark, tables_dir))
     return report_job.publish_reports(spark, reports, WarehouseSink(Warehouse(spark)),
                                       raise_on_failure=False)
 
@@ -307,7 +307,7 @@ def report_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the 18 reports, then list each report table stored in the sink's
     report namespace with its row count."""
     sink = WarehouseSink(Warehouse(spark))
-    reports = rep.build_reports(_inputs(spark, tables_dir))
+    reports = report_job.shared_reports(_inputs(spark, tables_dir))
     report_job.publish_reports(spark, reports, sink, raise_on_failure=True)
     return report_job.report_row_counts(sink)
 

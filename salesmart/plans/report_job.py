@@ -12,7 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.reports import build_reports
+from salesmart.config import checkpoint_dir
+from salesmart.operators.reports import build_reports, build_reports_shared, fact_rollup, raw_rollup
 from salesmart.plans.star_job import read_star
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schema import REPORT_NAMES
@@ -25,6 +26,25 @@ class ReportsFailed(RuntimeError):
     """Raised after publishing when at least one report could not be written."""
 
 
+def shared_reports(tables: dict[str, DataFrame], names: list[str] | None = None) -> dict[str, DataFrame]:
+    """All reports for one publishing run, computed from two shared rollups.
+
+    The fact and the raw table are each scanned once, into small per-key totals
+    that are checkpointed to the session's checkpoint folder (reliable storage,
+    so a lost executor does not force a rescan); every report then reads those
+    totals or a dimension.
+    """
+    checkpoint_dir(tables["raw"].sparkSession)
+    try:
+        fact_totals = fact_rollup(tables["fact_sales"]).checkpoint()
+        raw_totals = raw_rollup(tables["raw"]).checkpoint()
+    except Exception as exc:  # a rollup failed: fall back to one plan per report
+        log.error("shared rollups failed, computing reports one by one: %s", str(exc)[:500])
+        return build_reports(tables, names or REPORT_NAMES)
+    built = build_reports_shared(tables, fact_totals, raw_totals)
+    return {n: built[n] for n in (names or REPORT_NAMES)}
+
+
 def report_sink(report: DataFrame, name: str, sink) -> bool:
     """Replace one report table in ``sink``; True on success, False on any error.
 
@@ -39,7 +59,7 @@ def report_sink(report: DataFrame, name: str, sink) -> bool:
 
 
 def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], sink,
-                    raise_on_failure: bool = True, parallelism: int = 4) -> DataFrame:
+                    raise_on_failure: bool = True, parallelism: int = 8) -> DataFrame:
     """Write every report, carrying on after failures.
 
     Returns (report, ok, error) per report. Logs how many were written and,
@@ -68,7 +88,7 @@ def report_marts_build(warehouse: Warehouse, raw: DataFrame, sink=None,
     sink = sink or WarehouseSink(warehouse)
     tables = read_star(warehouse)
     tables["raw"] = raw
-    reports = build_reports(tables, names or REPORT_NAMES)
+    reports = shared_reports(tables, names)
     status = publish_reports(spark, reports, sink, raise_on_failure=raise_on_failure)
     return status.agg(
         F.sum(F.col("ok").cast("bigint")).alias("reports_written"),

@@ -39,7 +39,7 @@ class WarehouseSink:
         """Replace one report table; errors propagate."""
         return self.warehouse.publish(self.namespace, {name: df})[name]
 
-    def write_many(self, reports: dict[str, DataFrame], parallelism: int = 4) -> list[WriteStatus]:
+    def write_many(self, reports: dict[str, DataFrame], parallelism: int = 8) -> list[WriteStatus]:
         """Attempt every report, carrying on after failures, and publish the ones
         written in a single commit. Reports run as concurrent Spark jobs."""
         version = self.warehouse.begin(self.namespace)

@@ -99,3 +99,18 @@ def test_marts_add_nothing_and_drop_nothing(inputs):
         for n in names:
             assert counts.get(n, 0) == built[n].count(), (subject, n)
         assert m.columns == ["report"] + [c for c, _ in reports.MART_COLUMNS[subject]]
+
+
+def test_shared_rollups_give_the_same_reports(inputs):
+    _, t = inputs
+    direct = reports.build_reports(t)
+    shared = reports.build_reports_shared(
+        t, reports.fact_rollup(t["fact_sales"]), reports.raw_rollup(t["raw"])
+    )
+    for name in reports.REPORTS:
+        a, b = direct[name].collect(), shared[name].collect()
+        assert direct[name].schema.simpleString() == shared[name].schema.simpleString(), name
+        if name in reports.REPORT_ORDER:
+            assert a == b, name
+        else:
+            assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr), name
