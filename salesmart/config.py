@@ -38,12 +38,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def warehouse_root(spark: SparkSession) -> str:
-    """Root folder of written tables for this session."""
+    """Root folder of written tables for this session.
+
+    Published tables must outlive the application that wrote them (a rerun
+    after a crash reads them), so the default is a ``salesmart`` folder in the
+    shared folder named by ``spark.checkpoint.dir`` itself, not in the
+    per-application subfolder Spark creates inside it.
+    """
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    root = checkpoint_dir(spark).rstrip("/")
-    # The checkpoint folder of a SparkContext is a per-application subfolder;
-    # keep the warehouse beside the checkpoints of this application.
-    return f"{root}/salesmart"
+    shared = spark.conf.get(CHECKPOINT_CONF, None)
+    if shared:
+        return f"{shared.rstrip('/')}/salesmart"
+    if not _is_local(spark):
+        raise RuntimeError(f"set {WAREHOUSE_CONF} or {CHECKPOINT_CONF} to a folder shared by the cluster")
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="salesmart-warehouse-")
+    return _LOCAL_ROOTS[app]
