@@ -10,13 +10,14 @@ return what was stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesmart.operators import analytics, approx, audits, identity, ingest, models, star
 from salesmart.operators import reports as rep
-from salesmart.operators import star
 from salesmart.plans import report_job, star_job
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.sinks import WarehouseSink
-from salesmart.sources.tables import read_raw
+from salesmart.sources.tables import read_raw, read_table
 
 
 class _Inputs(dict):
@@ -283,8 +284,6 @@ def mart_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the raw sales table, repeats and NULL rows included."""
-    from pyspark.sql import functions as F
-
     return read_raw(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -317,10 +316,7 @@ def report_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed .csv files whose content repeats an earlier-landed file."""
-    from salesmart.operators.ingest import duplicate_file_deliveries as copies
-    from salesmart.sources.tables import read_table
-
-    return copies(read_table(spark, tables_dir, "landing_files"))
+    return ingest.duplicate_file_deliveries(read_table(spark, tables_dir, "landing_files"))
 
 
 # Analyses ----------------------------------------------------------------------
@@ -332,135 +328,97 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store name: sales, revenue, average check, customers and revenue share."""
-    from salesmart.operators import analytics
-
     return analytics.store_scorecard(read_raw(spark, tables_dir))
 
 
 def supplier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per supplier name: sales, units, revenue, products and store countries."""
-    from salesmart.operators import analytics
-
     return analytics.supplier_scorecard(read_raw(spark, tables_dir))
 
 
 def top_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best-selling product names of each category."""
-    from salesmart.operators import analytics
-
     return analytics.top_products_by_category(read_raw(spark, tables_dir))
 
 
 def revenue_rollup_year_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per year and category with yearly subtotals and a grand total."""
-    from salesmart.operators import analytics
-
     return analytics.revenue_rollup_year_category(read_raw(spark, tables_dir))
 
 
 def weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and sales per ISO week of the ISO week-numbering year."""
-    from salesmart.operators import analytics
-
     return analytics.weekly_sales(_fact(spark, tables_dir))
 
 
 def daily_sales_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and sales for every calendar day between the first and last sale."""
-    from salesmart.operators import analytics
-
     return analytics.daily_sales_dense(_fact(spark, tables_dir))
 
 
 def cumulative_revenue_ytd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue with the running year-to-date total."""
-    from salesmart.operators import analytics
-
     return analytics.cumulative_revenue_ytd(_fact(spark, tables_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active customers per first-purchase cohort and month offset."""
-    from salesmart.operators import analytics
-
     return analytics.customer_cohort_retention(_fact(spark, tables_dir))
 
 
 def cross_border_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales split by whether customer and store country match."""
-    from salesmart.operators import analytics
-
     return analytics.cross_border_sales(read_raw(spark, tables_dir))
 
 
 def pet_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales, units and revenue per pet category."""
-    from salesmart.operators import analytics
-
     return analytics.pet_category_sales(read_raw(spark, tables_dir))
 
 
 def price_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales and revenue per list-price band."""
-    from salesmart.operators import analytics
-
     return analytics.price_band_distribution(read_raw(spark, tables_dir))
 
 
 def expired_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products sold after their recorded expiry date, with units and revenue."""
-    from salesmart.operators import analytics
-
     return analytics.expired_product_sales(read_raw(spark, tables_dir))
 
 
 def seller_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per seller id: sales, units, revenue and distinct customers."""
-    from salesmart.operators import analytics
-
     return analytics.seller_performance(_fact(spark, tables_dir))
 
 
 def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product id: sales, units, revenue, buyers, first and last sale."""
-    from salesmart.operators import analytics
-
     return analytics.product_performance(_fact(spark, tables_dir))
 
 
 def customer_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer id: purchase span, sales, spend, average check and products."""
-    from salesmart.operators import analytics
-
     return analytics.customer_lifetime_summary(_fact(spark, tables_dir))
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 per customer id."""
-    from salesmart.operators import analytics
-
     return analytics.rfm_segments(_fact(spark, tables_dir))
 
 
 def revenue_period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue against the previous month and the same month a year before."""
-    from salesmart.operators import analytics
-
     return analytics.revenue_period_comparison(_fact(spark, tables_dir))
 
 
 def rating_sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of product rating and units sold, one pair per product id."""
-    from salesmart.operators import analytics
-
     raw = read_raw(spark, tables_dir)
     return analytics.rating_sales_correlation(star.fact_sales(raw), star.dim_product(raw))
 
 
 def rating_correlation_pairwise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of rating and reviews over versions with both present."""
-    from salesmart.operators import analytics
-
     return analytics.rating_correlation_pairwise(star.dim_product(read_raw(spark, tables_dir)))
 
 
@@ -469,30 +427,21 @@ def rating_correlation_pairwise(spark: SparkSession, tables_dir: str) -> DataFra
 
 def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw column: NULLs, distinct values and longest text."""
-    from salesmart.operators import audits
-    from salesmart.sources.tables import read_table
-
     return audits.raw_profile(read_raw(spark, tables_dir), read_table(spark, tables_dir, "source_columns"))
 
 
 def duplicate_sale_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows that occur more than once, with their number of copies."""
-    from salesmart.operators import audits
-
     return audits.duplicate_sale_rows(read_raw(spark, tables_dir))
 
 
 def fact_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and revenue the star drops, per missing key."""
-    from salesmart.operators import audits
-
     return audits.fact_dropped_rows(read_raw(spark, tables_dir))
 
 
 def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids with several attribute versions, with versions and fact rows."""
-    from salesmart.operators import audits
-
     return audits.dimension_key_conflicts(read_raw(spark, tables_dir))
 
 
@@ -501,29 +450,21 @@ def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct buying customers per month (HyperLogLog++)."""
-    from salesmart.operators import approx
-
     return approx.approx_distinct_customers_by_month(_fact(spark, tables_dir))
 
 
 def approx_check_percentiles_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the sale total per store."""
-    from salesmart.operators import approx
-
     return approx.approx_check_percentiles_by_store(read_raw(spark, tables_dir))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter product ids by units sold, from mergeable per-partition summaries."""
-    from salesmart.operators import approx
-
     return approx.approx_top_products(_fact(spark, tables_dir))
 
 
 def customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids grouped into persons by shared email or name and postal code."""
-    from salesmart.operators import identity
-
     return identity.customer_identity_resolution(read_raw(spark, tables_dir))
 
 
@@ -532,20 +473,14 @@ def customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFr
 
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer segments by recency, frequency and spend (k-means)."""
-    from salesmart.operators import models
-
     return models.customer_segments_kmeans(_fact(spark, tables_dir))
 
 
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue forecast for the twelve months after the last month with sales."""
-    from salesmart.operators import models
-
     return models.monthly_revenue_forecast(_fact(spark, tables_dir))
 
 
 def rating_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing product ratings predicted from product attributes."""
-    from salesmart.operators import models
-
     return models.rating_imputation(star.conformed_dim_product(read_raw(spark, tables_dir)))
