@@ -232,6 +232,28 @@ def most_reviewed(dim_product: DataFrame, limit: int | None = 20) -> DataFrame:
     return _ordered(df, "total_reviews", ["name"], limit)
 
 
+# Star-only variants ------------------------------------------------------------
+
+
+def revenue_by_category_conformed(fact: DataFrame, conformed_product: DataFrame) -> DataFrame:
+    """Revenue per product category with each product id counted once, under the
+    category of its latest sale; category totals add up to the fact's revenue."""
+    df = _joined_sum(fact, conformed_product, "product_id", "total_price", ["category"],
+                     "total_revenue", REVENUE_TYPE)
+    return _ordered(df, "total_revenue", ["category"])
+
+
+def top_stores_from_star(fact_extended: DataFrame, dim_store: DataFrame, limit: int | None = 5) -> DataFrame:
+    """Top store names by revenue from the extended fact and the store dimension,
+    so only sales with all four keys count (unlike ``top_stores`` over raw rows)."""
+    per_store = fact_extended.groupBy("store_key").agg(F.sum("total_price").alias("part_sum"))
+    df = (
+        dim_store.select("store_key", "store_name").join(per_store, "store_key")
+        .groupBy("store_name").agg(F.sum("part_sum").cast(REVENUE_TYPE).alias("total_revenue"))
+    )
+    return _ordered(df, "total_revenue", ["store_name"], limit)
+
+
 # Registry --------------------------------------------------------------------
 
 # Sort order of each ordered report: (measure sorted descending with NULLs last

@@ -222,3 +222,35 @@ LIMIT 20
 """
 
 RAW_ROWS = "SELECT CAST(count(*) AS BIGINT) AS rows FROM mock_data"
+
+REVENUE_BY_CATEGORY_OF_LATEST_PRODUCT_VERSION = """
+WITH f AS (
+    SELECT sale_product_id AS product_id, sale_total_price AS total_price FROM mock_data
+    WHERE sale_customer_id IS NOT NULL AND sale_product_id IS NOT NULL
+      AND sale_seller_id IS NOT NULL AND sale_date IS NOT NULL),
+latest AS (
+    SELECT product_id, category FROM (
+        SELECT sale_product_id AS product_id, product_category AS category,
+               row_number() OVER (PARTITION BY sale_product_id ORDER BY sale_date DESC NULLS LAST,
+                   product_name DESC NULLS LAST, product_category DESC NULLS LAST,
+                   product_price DESC NULLS LAST, product_brand DESC NULLS LAST,
+                   product_color DESC NULLS LAST, product_size DESC NULLS LAST,
+                   product_material DESC NULLS LAST, product_weight DESC NULLS LAST,
+                   product_rating DESC NULLS LAST, product_reviews DESC NULLS LAST,
+                   product_release_date DESC NULLS LAST, product_expiry_date DESC NULLS LAST) AS rn
+        FROM mock_data WHERE sale_product_id IS NOT NULL) WHERE rn = 1)
+SELECT latest.category, CAST(sum(f.total_price) AS DECIMAL(20,2)) AS total_revenue
+FROM f JOIN latest USING (product_id)
+GROUP BY latest.category
+ORDER BY total_revenue DESC NULLS LAST, latest.category ASC NULLS LAST
+"""
+
+REVENUE_BY_STORE_OF_KEYED_SALES_TOP5 = """
+SELECT store_name, CAST(sum(sale_total_price) AS DECIMAL(20,2)) AS total_revenue
+FROM mock_data
+WHERE sale_customer_id IS NOT NULL AND sale_product_id IS NOT NULL
+  AND sale_seller_id IS NOT NULL AND sale_date IS NOT NULL
+GROUP BY store_name
+ORDER BY total_revenue DESC NULLS LAST, store_name ASC NULLS LAST
+LIMIT 5
+"""

@@ -484,3 +484,18 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing product ratings predicted from product attributes."""
     return models.rating_imputation(star.conformed_dim_product(read_raw(spark, tables_dir)))
+
+
+# Star-only report variants -----------------------------------------------------
+
+
+def revenue_by_category_conformed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category with one row per product id, so totals match the fact."""
+    raw = read_raw(spark, tables_dir)
+    return rep.revenue_by_category_conformed(star.fact_sales(raw), star.conformed_dim_product(raw))
+
+
+def top_stores_from_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 5 store names by revenue from the extended fact and the store dimension."""
+    raw = read_raw(spark, tables_dir)
+    return rep.top_stores_from_star(star.fact_sales_extended(raw), star.dim_store(raw))

@@ -132,6 +132,7 @@ class Warehouse:
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
         self._fs = _FileSystem(spark, self.root)
+        self._records: dict[str, dict] = {}
 
     def _commit_path(self, namespace: str, version: str) -> str:
         return f"{self.root}/{namespace}/{COMMITS}/{version}.json"
@@ -158,7 +159,14 @@ class Warehouse:
     def commits(self, namespace: str) -> list[dict]:
         folder = f"{self.root}/{namespace}/{COMMITS}"
         names = [n for n in self._fs.list_names(folder) if n.endswith(".json") and not n.startswith(".")]
-        return [json.loads(self._fs.read_text(f"{folder}/{n}")) for n in names]
+        records = []
+        for n in names:
+            key = f"{namespace}/{n}"
+            if key not in self._records:
+                # Commit records never change once published, so each is read once.
+                self._records[key] = json.loads(self._fs.read_text(f"{folder}/{n}"))
+            records.append(self._records[key])
+        return records
 
     def table_versions(self, namespace: str, table: str) -> list[str]:
         """Folders holding the current rows of ``table``, oldest first."""

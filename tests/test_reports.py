@@ -114,3 +114,15 @@ def test_shared_rollups_give_the_same_reports(inputs):
             assert a == b, name
         else:
             assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr), name
+
+
+def test_star_only_variants_match_sql_and_add_up(inputs):
+    tables_dir, t = inputs
+    raw, fact = t["raw"], t["fact_sales"]
+    conformed = reports.revenue_by_category_conformed(fact, star.conformed_dim_product(raw))
+    _, expected = duckdb_rows(tables_dir, reports_sql.REVENUE_BY_CATEGORY_OF_LATEST_PRODUCT_VERSION)
+    assert_same_rows_in_order(conformed.collect(), expected)
+    assert conformed.agg(F.sum("total_revenue")).first()[0] == fact.agg(F.sum("total_price")).first()[0]
+    stores = reports.top_stores_from_star(star.fact_sales_extended(raw), star.dim_store(raw))
+    _, expected = duckdb_rows(tables_dir, reports_sql.REVENUE_BY_STORE_OF_KEYED_SALES_TOP5)
+    assert_same_rows_in_order(stores.collect(), expected)
