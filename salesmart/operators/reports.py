@@ -243,6 +243,14 @@ def revenue_by_category_conformed(fact: DataFrame, conformed_product: DataFrame)
     return _ordered(df, "total_revenue", ["category"])
 
 
+def top_sellers(fact: DataFrame, dim_seller: DataFrame, limit: int | None = 10) -> DataFrame:
+    """Seller names by revenue over the fact joined to every seller version, like
+    the customer reports; the seller dimension has no published report otherwise."""
+    keys = ["first_name", "last_name"]
+    df = _joined_sum(fact, dim_seller, "seller_id", "total_price", keys, "total_revenue", REVENUE_TYPE)
+    return _ordered(df, "total_revenue", keys, limit)
+
+
 def top_stores_from_star(fact_extended: DataFrame, dim_store: DataFrame, limit: int | None = 5) -> DataFrame:
     """Top store names by revenue from the extended fact and the store dimension,
     so only sales with all four keys count (unlike ``top_stores`` over raw rows)."""

@@ -254,3 +254,17 @@ GROUP BY store_name
 ORDER BY total_revenue DESC NULLS LAST, store_name ASC NULLS LAST
 LIMIT 5
 """
+
+REVENUE_BY_SELLER_NAME_TOP10 = f"""
+WITH {STAR_CTES},
+dim_seller AS (
+    SELECT DISTINCT sale_seller_id AS seller_id, seller_first_name AS first_name,
+           seller_last_name AS last_name, seller_email AS email, seller_country AS country,
+           seller_postal_code AS postal_code
+    FROM mock_data WHERE sale_seller_id IS NOT NULL)
+SELECT s.first_name, s.last_name, CAST(sum(f.total_price) AS DECIMAL(20,2)) AS total_revenue
+FROM fact_sales f JOIN dim_seller s USING (seller_id)
+GROUP BY s.first_name, s.last_name
+ORDER BY total_revenue DESC NULLS LAST, s.first_name ASC NULLS LAST, s.last_name ASC NULLS LAST
+LIMIT 10
+"""

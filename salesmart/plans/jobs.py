@@ -499,3 +499,9 @@ def top_stores_from_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 5 store names by revenue from the extended fact and the store dimension."""
     raw = read_raw(spark, tables_dir)
     return rep.top_stores_from_star(star.fact_sales_extended(raw), star.dim_store(raw))
+
+
+def top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 seller names by revenue over the fact and the seller dimension."""
+    raw = read_raw(spark, tables_dir)
+    return rep.top_sellers(star.fact_sales(raw), star.dim_seller(raw))

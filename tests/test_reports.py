@@ -126,3 +126,10 @@ def test_star_only_variants_match_sql_and_add_up(inputs):
     stores = reports.top_stores_from_star(star.fact_sales_extended(raw), star.dim_store(raw))
     _, expected = duckdb_rows(tables_dir, reports_sql.REVENUE_BY_STORE_OF_KEYED_SALES_TOP5)
     assert_same_rows_in_order(stores.collect(), expected)
+
+
+def test_top_sellers_matches_sql(inputs):
+    tables_dir, t = inputs
+    got = reports.top_sellers(t["fact_sales"], t["dim_seller"]).collect()
+    _, expected = duckdb_rows(tables_dir, reports_sql.REVENUE_BY_SELLER_NAME_TOP10)
+    assert_same_rows_in_order(got, expected)
