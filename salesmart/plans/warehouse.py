@@ -31,6 +31,10 @@ log = logging.getLogger(__name__)
 
 COMMITS = "_commits"
 
+# Parsed commit records by full path. Records never change once published, so
+# they are read once per process, whichever Warehouse object asks.
+_RECORDS: dict[str, dict] = {}
+
 
 def _new_version() -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -132,7 +136,6 @@ class Warehouse:
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
         self._fs = _FileSystem(spark, self.root)
-        self._records: dict[str, dict] = {}
 
     def _commit_path(self, namespace: str, version: str) -> str:
         return f"{self.root}/{namespace}/{COMMITS}/{version}.json"
@@ -161,11 +164,10 @@ class Warehouse:
         names = [n for n in self._fs.list_names(folder) if n.endswith(".json") and not n.startswith(".")]
         records = []
         for n in names:
-            key = f"{namespace}/{n}"
-            if key not in self._records:
-                # Commit records never change once published, so each is read once.
-                self._records[key] = json.loads(self._fs.read_text(f"{folder}/{n}"))
-            records.append(self._records[key])
+            path = f"{folder}/{n}"
+            if path not in _RECORDS:
+                _RECORDS[path] = json.loads(self._fs.read_text(path))
+            records.append(_RECORDS[path])
         return records
 
     def table_versions(self, namespace: str, table: str) -> list[str]:
