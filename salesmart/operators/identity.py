@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.config import checkpoint_dir
+from salesmart.functions.lineage import reliable_checkpoint
 
 MAX_ROUNDS = 100
 
@@ -42,12 +42,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
     ``nodes`` has column ``id``; ``edges`` has ``id`` and ``hub`` (undirected).
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    both = edges.select(F.col("id").alias("src"), F.col("hub").alias("dst")).unionByName(
-        edges.select(F.col("hub").alias("src"), F.col("id").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    both = reliable_checkpoint(
+        edges.select(F.col("id").alias("src"), F.col("hub").alias("dst"))
+        .unionByName(edges.select(F.col("hub").alias("src"), F.col("id").alias("dst")))
+        .distinct()
+    )
+    labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("label")).distinct())
     for _ in range(max_rounds):
         # Each node takes the smallest label among itself and its neighbours.
         offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
@@ -55,12 +55,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         )
         proposed = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         # Pointer jumping: follow the label to that node's own label.
-        jumped = (
+        jumped = reliable_checkpoint(
             proposed.alias("p")
             .join(proposed.alias("q"), F.col("p.label") == F.col("q.id"), "left")
             .select(F.col("p.id").alias("id"),
                     F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label"))).alias("label"))
-            .checkpoint()
         )
         moved = (
             jumped.alias("n")

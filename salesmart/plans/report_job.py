@@ -12,7 +12,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.config import checkpoint_dir
+from concurrent.futures import ThreadPoolExecutor
+
+from salesmart.functions.lineage import reliable_checkpoint
 from salesmart.operators.reports import build_reports, build_reports_shared, fact_rollup, raw_rollup
 from salesmart.plans.star_job import read_star
 from salesmart.plans.warehouse import Warehouse
@@ -29,15 +31,16 @@ class ReportsFailed(RuntimeError):
 def shared_reports(tables: dict[str, DataFrame], names: list[str] | None = None) -> dict[str, DataFrame]:
     """All reports for one publishing run, computed from two shared rollups.
 
-    The fact and the raw table are each scanned once, into small per-key totals
-    that are checkpointed to the session's checkpoint folder (reliable storage,
-    so a lost executor does not force a rescan); every report then reads those
-    totals or a dimension.
+    The fact and the raw table are each scanned once (both at the same time),
+    into small per-key totals that are checkpointed to the session's checkpoint
+    folder (reliable storage, so a lost executor does not force a rescan); every
+    report then reads those totals or a dimension.
     """
-    checkpoint_dir(tables["raw"].sparkSession)
     try:
-        fact_totals = fact_rollup(tables["fact_sales"]).checkpoint()
-        raw_totals = raw_rollup(tables["raw"]).checkpoint()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            fact_job = pool.submit(reliable_checkpoint, fact_rollup(tables["fact_sales"]))
+            raw_job = pool.submit(reliable_checkpoint, raw_rollup(tables["raw"]))
+            fact_totals, raw_totals = fact_job.result(), raw_job.result()
     except Exception as exc:  # a rollup failed: fall back to one plan per report
         log.error("shared rollups failed, computing reports one by one: %s", str(exc)[:500])
         return build_reports(tables, names or REPORT_NAMES)
