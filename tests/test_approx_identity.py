@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import duckdb_rows
 from salesmart.operators import approx, identity, star
