@@ -95,7 +95,12 @@ def customer_lifetime_summary(fact: DataFrame) -> DataFrame:
 
 def top_products_by_category(raw: DataFrame, k: int = 3) -> DataFrame:
     """The k best-selling product names of each category over the fact's rows, with
-    the attributes recorded on each sale row. Ranks run 1..k without gaps."""
+    the attributes recorded on each sale row. Ranks run 1..k without gaps.
+
+    The rank filter lets Spark insert a partial window group limit before the
+    shuffle, so each map task sends at most k names per category, however many
+    products a category holds.
+    """
     totals = fact_rows(raw).groupBy(
         F.col("product_category").alias("category"), F.col("product_name").alias("name")
     ).agg(F.sum("sale_quantity").cast("bigint").alias("total_sold"))

@@ -62,3 +62,10 @@ def test_building_reports_starts_no_job(spark, sf0001):
     reports.build_reports(t)
     assert list(tracker.getJobIdsForGroup("build-only")) == []
     spark.sparkContext.setJobGroup("", "")
+
+
+def test_top_k_per_category_limits_before_the_shuffle(spark, sf0001):
+    from salesmart.operators import analytics
+
+    plan = _plan(analytics.top_products_by_category(read_raw(spark, sf0001)))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
