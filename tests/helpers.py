@@ -4,6 +4,7 @@ comparison of result rows with tolerance for doubles."""
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -15,7 +16,10 @@ TABLES = ["mock_data", "landing_files", "source_columns"]
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        path = f"{tables_dir}/{t}.parquet"
+        if os.path.exists(path):
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     rel = con.sql(sql)
     cols = list(rel.columns)
     rows = rel.fetchall()
