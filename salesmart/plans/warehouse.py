@@ -190,6 +190,18 @@ class Warehouse:
             names.update(record["tables"])
         return sorted(names)
 
+    def unused_versions(self, namespace: str) -> list[str]:
+        """Version folders of a namespace that no current table reads: superseded
+        versions and versions never published (failed or stopped runs).
+
+        Listing only; removing them is left to the operator, since a reader that
+        resolved an older version may still be using it.
+        """
+        live = {p.rsplit("/", 2)[-2] for t in self.tables(namespace) for p in self.table_versions(namespace, t)}
+        folder = f"{self.root}/{namespace}"
+        return [f"{folder}/{name}" for name in self._fs.list_names(folder)
+                if name != COMMITS and not name.startswith(".") and name not in live]
+
     def has_table(self, namespace: str, table: str) -> bool:
         return bool(self.table_versions(namespace, table))
 

@@ -105,3 +105,14 @@ def test_incremental_refresh_equals_a_full_rebuild(spark, tmp_path, sf0001, sf00
     for name in STAR_TABLES:
         got = warehouse.read(star_job.STAR, name)
         assert got.exceptAll(full[name]).isEmpty() and full[name].exceptAll(got).isEmpty(), name
+
+
+def test_unused_versions_lists_superseded_and_unpublished_folders(spark, warehouse):
+    warehouse.publish("ns", {"t": spark.createDataFrame([(1,)], "x int")})
+    first = warehouse.table_versions("ns", "t")[0]
+    warehouse.publish("ns", {"t": spark.createDataFrame([(2,)], "x int")})
+    pending = warehouse.begin("ns")
+    pending.write("t", spark.createDataFrame([(3,)], "x int"))
+    unused = set(warehouse.unused_versions("ns"))
+    assert unused == {first.rsplit("/", 1)[0], pending.path("t").rsplit("/", 1)[0]}
+    assert [r.x for r in warehouse.read("ns", "t").collect()] == [2]
