@@ -53,10 +53,15 @@ def publish_report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     return rep.sort_report(name, sink.read(name))
 
 
+# Single star tables built on their own are published apart from the star, which
+# only ever changes as a whole (all five tables in one commit).
+SINGLE_TABLES = "star_tables"
+
+
 def _publish_star_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     warehouse = Warehouse(spark)
-    warehouse.publish(star_job.STAR, {name: df})
-    return warehouse.read(star_job.STAR, name)
+    warehouse.publish(SINGLE_TABLES, {name: df})
+    return warehouse.read(SINGLE_TABLES, name)
 
 
 # Star schema -----------------------------------------------------------------
