@@ -31,3 +31,16 @@ def test_listing_sees_empty_files_and_skips_hidden_ones(spark, tmp_path):
     (tmp_path / "sub").mkdir()
     got = {r["file_name"]: r["size"] for r in list_files(spark, str(tmp_path)).collect()}
     assert got == {"a.csv": 0, "b (1).csv": 2}
+
+
+def test_global_positions_number_rows_in_order_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from salesmart.functions.ranking import global_positions
+
+    # Made-up keys with many ties, spread over several partitions.
+    df = spark.createDataFrame([(i, i % 7) for i in range(1000)], "id int, k int").repartition(5)
+    got = {r["id"]: r["position"] for r in global_positions(
+        df, [F.col("k").desc(), F.col("id").asc()], "id", partitions=6).collect()}
+    expected = sorted(range(1000), key=lambda i: (-(i % 7), i))
+    assert got == {i: p + 1 for p, i in enumerate(expected)}
