@@ -87,3 +87,30 @@ def test_matches_sql(cases, name):
     cols, expected = duckdb_rows(tables_dir, sql)
     assert df.columns == cols, (df.columns, cols)
     assert_same_bag(df.collect(), expected)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def raw_tables(request, spark, data_root):
+    tables_dir = str(data_root / request.param)
+    return tables_dir, read_raw(spark, tables_dir)
+
+
+def test_surrogate_key_dimensions_and_the_extended_fact(raw_tables):
+    from pyspark.sql import functions as F
+
+    from salesmart.schema import STORE_COLUMNS, SUPPLIER_COLUMNS
+
+    tables_dir, raw = raw_tables
+    fact_ext = star.fact_sales_extended(raw)
+    for dim, cols, key, sql in [
+        (star.dim_store(raw), STORE_COLUMNS, "store_key", star_sql.STORE_TUPLES),
+        (star.dim_supplier(raw), SUPPLIER_COLUMNS, "supplier_key", star_sql.SUPPLIER_TUPLES),
+    ]:
+        _, expected = duckdb_rows(tables_dir, sql)
+        assert_same_bag(dim.select(*cols).collect(), expected)
+        assert dim.select(key).distinct().count() == dim.count()
+        assert dim.where(F.col(key).isNull()).isEmpty()
+        matches = fact_ext.join(dim.select(key), key).count()
+        assert matches == fact_ext.count()
+    assert fact_ext.drop("store_key", "supplier_key").exceptAll(star.fact_sales(raw)).isEmpty()
+    assert fact_ext.count() == star.fact_sales(raw).count()
