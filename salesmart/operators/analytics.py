@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import iso_week, iso_year, month_index, month_start
+from salesmart.functions.lineage import reliable_checkpoint
 from salesmart.functions.money import REVENUE_TYPE, money_mean, money_sum, price_band
 from salesmart.functions.ranking import global_positions
 from salesmart.functions.stats import pearson, pearson_or_nan
@@ -295,7 +296,8 @@ def rfm_segments(fact: DataFrame) -> DataFrame:
         F.datediff(latest, F.col("last_sale")).cast("int").alias("recency_days"),
         "frequency",
         "monetary",
-    ).cache()
+    )
+    per_customer = reliable_checkpoint(per_customer)
     n = per_customer.count()
     cid = F.col("customer_id").asc()
     positions = {
