@@ -87,8 +87,12 @@ def test_rerun_after_a_stopped_run_equals_one_clean_run(spark, tmp_path, sf0001)
     raw = read_raw(spark, sf0001)
     clean = {r["table_name"]: r["rows"] for r in etl.star_and_reports(raw, Warehouse(spark, str(tmp_path / "a"))).collect()}
     warehouse = Warehouse(spark, str(tmp_path / "b"))
+    etl.star_and_reports(raw, warehouse)
     pending = warehouse.begin(star_job.STAR)
-    pending.write("fact_sales", star.fact_sales(raw))
+    pending.write("fact_sales", star.fact_sales(raw).unionByName(star.fact_sales(raw)))
+    # While the stopped run is pending, readers still see the complete earlier star.
+    seen = {r["table_name"]: r["rows"] for r in star_job.star_row_counts(warehouse).collect()}
+    assert seen == {k: v for k, v in clean.items() if k in seen} and len(seen) == 5
     rerun = {r["table_name"]: r["rows"] for r in etl.star_and_reports(raw, warehouse).collect()}
     assert rerun == clean
     assert len(clean) == 23
