@@ -44,3 +44,11 @@ def test_global_positions_number_rows_in_order_across_partitions(spark):
         df, [F.col("k").desc(), F.col("id").asc()], "id", partitions=6).collect()}
     expected = sorted(range(1000), key=lambda i: (-(i % 7), i))
     assert got == {i: p + 1 for p, i in enumerate(expected)}
+
+
+def test_command_line_lists_the_table_jobs():
+    from salesmart.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert {"top_products", "star_schema_build", "report_marts_build", "rfm_segments"} <= set(jobs)
+    assert "publish_report" not in jobs
