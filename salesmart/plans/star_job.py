@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import star
 from salesmart.plans.warehouse import Warehouse
-from salesmart.schema import STAR_TABLES
+from salesmart.schema import CUSTOMER, PRODUCT, SELLER, STAR_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -85,10 +85,19 @@ def incremental_star_refresh(batch: DataFrame, warehouse: Warehouse, raw_namespa
     """
     current = read_star(warehouse)
     batch = batch.persist()
+
+    def new_versions(spec) -> DataFrame:
+        # Only versions of ids that occur in the batch can equal a batch tuple, so
+        # the current dimension is narrowed to those ids (a semi-join that adaptive
+        # execution broadcasts when the batch's ids are few) before the EXCEPT.
+        fresh = star.dimension(batch, spec)
+        touched = current[spec.name].join(fresh.select(spec.key).distinct(), spec.key, "left_semi")
+        return fresh.subtract(touched)
+
     additions: dict[str, DataFrame] = {
-        "dim_customer": star.dim_customer(batch).subtract(current["dim_customer"]),
-        "dim_product": star.dim_product(batch).subtract(current["dim_product"]),
-        "dim_seller": star.dim_seller(batch).subtract(current["dim_seller"]),
+        "dim_customer": new_versions(CUSTOMER),
+        "dim_product": new_versions(PRODUCT),
+        "dim_seller": new_versions(SELLER),
         "dim_date": star.dim_date(batch).join(
             current["dim_date"].select("full_date"), "full_date", "left_anti"
         ),
