@@ -52,3 +52,11 @@ def test_command_line_lists_the_table_jobs():
     jobs = available_jobs()
     assert {"top_products", "star_schema_build", "report_marts_build", "rfm_segments"} <= set(jobs)
     assert "publish_report" not in jobs
+
+
+def test_command_line_runs_a_job(spark, sf0001, capsys):
+    from salesmart.__main__ import main
+
+    assert main(["yearly_sales", sf0001, "--show", "3"]) == 0
+    assert "total_revenue" in capsys.readouterr().out
+    assert main(["raw_row_count", sf0001, "--show", "0"]) == 0
