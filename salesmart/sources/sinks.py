@@ -55,7 +55,8 @@ class WarehouseSink:
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             statuses = list(pool.map(attempt, reports.items()))
-        version.commit()
+        if version.written:
+            version.commit()
         return statuses
 
     def read(self, name: str) -> DataFrame:

@@ -60,3 +60,14 @@ def test_command_line_runs_a_job(spark, sf0001, capsys):
     assert main(["yearly_sales", sf0001, "--show", "3"]) == 0
     assert "total_revenue" in capsys.readouterr().out
     assert main(["raw_row_count", sf0001, "--show", "0"]) == 0
+
+
+def test_warehouse_location_comes_from_the_session(spark, tmp_path):
+    from salesmart.config import WAREHOUSE_CONF, warehouse_root
+
+    before = spark.conf.get(WAREHOUSE_CONF)
+    try:
+        spark.conf.set(WAREHOUSE_CONF, str(tmp_path / "wh") + "/")
+        assert warehouse_root(spark) == str(tmp_path / "wh")
+    finally:
+        spark.conf.set(WAREHOUSE_CONF, before)
