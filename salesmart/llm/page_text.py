@@ -148,7 +148,7 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
     """Branches to cut, from rows (host, html): rows (host, cut), cut being a list of paths."""
-    seen = pages.mapInArrow(_branches, "host string, path string, content long, layout long")
+    seen = pages.mapInArrow(_branches, "host string, path string, content long, layout long").checkpoint()
 
     def entropy(column: str) -> DataFrame:
         """Entropy over the pages that have the branch, as a part of the most that is possible."""
@@ -172,7 +172,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     Needs a checkpoint folder.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html"))
-    cut = unimportant_branches(rows.select("host", "html"))
+    # Stored first, so that Spark can split the join where one host has very many pages.
+    cut = unimportant_branches(rows.select("host", "html")).checkpoint()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
