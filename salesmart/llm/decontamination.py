@@ -27,7 +27,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 def shingles(text: Column) -> Column:
     """Hashes of every five words in a row, lower-cased; of the whole sequence if it is shorter; empty without words."""
     # The word array is bound once by the outer transform: written plainly it would be split again for each shingle.
-    words = F.filter(F.split(F.lower(text), SPACES), lambda w: w != "")
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACES), lambda w: w != "")
     hashed = F.transform(
         F.array(words),
         lambda w: F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
