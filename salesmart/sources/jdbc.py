@@ -56,7 +56,7 @@ def jdbc_scan(spark: SparkSession, table: str, options: dict[str, str], split_co
             .load()
             .first()
         )
-        slicing = slicing_for(bounds["lo"] if bounds else None, bounds["hi"] if bounds else None,
+        slicing = slicing_for(bounds[0] if bounds else None, bounds[1] if bounds else None,
                               split_column, partitions)
         if slicing:
             reader = reader.options(**slicing.options())
