@@ -74,14 +74,15 @@ def star_row_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def incremental_star_refresh(batch: DataFrame, warehouse: Warehouse, raw_namespace: str = "raw",
-                             raw_table: str = "mock_data") -> dict[str, int]:
+                             raw_table: str = "mock_data", tag: str | None = None) -> None:
     """Merge a batch of new raw rows into the published raw table and star.
 
     New dimension tuples are added once (tuples already present are not
     repeated), new dates are added, and the batch's fact rows are appended.
     Only the batch and the current dimensions are read; nothing is rebuilt.
     All additions are published in one appending commit per namespace, the
-    star's after the raw table's.
+    star's after the raw table's. ``tag`` names the batch: a refresh that stopped
+    between the two commits and runs again under the same tag adds only what is missing.
     """
     current = read_star(warehouse)
     batch = batch.persist()
@@ -104,7 +105,8 @@ def incremental_star_refresh(batch: DataFrame, warehouse: Warehouse, raw_namespa
         "fact_sales": star.fact_sales(batch),
     }
     try:
-        warehouse.publish(raw_namespace, {raw_table: batch}, mode="append")
-        return warehouse.publish(STAR, additions, mode="append")
+        for namespace, tables in ((raw_namespace, {raw_table: batch}), (STAR, additions)):
+            if tag is None or tag not in warehouse.published_tags(namespace):
+                warehouse.publish(namespace, tables, mode="append", tag=tag)
     finally:
         batch.unpersist()

@@ -11,7 +11,9 @@ simply writes a new version.
 
 A commit record either replaces a table (``overwrite``) or adds files to it
 (``append``); a table's current rows are those of its latest replacing version
-plus every later appending version.
+plus every later appending version. Versions count in the order of their commits:
+each commit takes the number after the highest one published, so neither a long
+write nor a slow clock can hide it.
 """
 
 from __future__ import annotations
@@ -121,7 +123,9 @@ class Version:
 
     def commit(self) -> None:
         """Publish every table written so far, all at once."""
-        record = {"version": self.version, "mode": self.mode, "tables": self.written, "tag": self.tag,
+        published = self.warehouse.commits(self.namespace)
+        order = 1 + max((r.get("order", 0) for r in published), default=0)
+        record = {"order": order, "version": self.version, "mode": self.mode, "tables": self.written, "tag": self.tag,
                   "modes": self.modes}
         self.warehouse._fs.write_text_atomically(
             self.warehouse._commit_path(self.namespace, self.version), json.dumps(record)
@@ -160,6 +164,7 @@ class Warehouse:
         return dict(version.written)
 
     def commits(self, namespace: str) -> list[dict]:
+        """Commit records of a namespace, in the order in which they were published."""
         folder = f"{self.root}/{namespace}/{COMMITS}"
         names = [n for n in self._fs.list_names(folder) if n.endswith(".json") and not n.startswith(".")]
         records = []
@@ -168,7 +173,7 @@ class Warehouse:
             if path not in _RECORDS:
                 _RECORDS[path] = json.loads(self._fs.read_text(path))
             records.append(_RECORDS[path])
-        return records
+        return sorted(records, key=lambda r: (r.get("order", 0), r["version"]))
 
     def table_versions(self, namespace: str, table: str) -> list[str]:
         """Folders holding the current rows of ``table``, oldest first."""
