@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.lineage import reliable_checkpoint
 
-MAX_ROUNDS = 100
-
 
 def _star_edges(members: DataFrame, key: list[Column]) -> DataFrame:
     """(id, hub) edges linking every id of a key group to the group's smallest id."""
@@ -37,10 +35,11 @@ def _star_edges(members: DataFrame, key: list[Column]) -> DataFrame:
     return pairs.join(hubs, names).where(F.col("id") != F.col("hub")).select("id", "hub")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) with component = the smallest id of the node's component.
 
     ``nodes`` has column ``id``; ``edges`` has ``id`` and ``hub`` (undirected).
+    Labels only ever get smaller, so the rounds end when none changes.
     """
     both = reliable_checkpoint(
         edges.select(F.col("id").alias("src"), F.col("hub").alias("dst"))
@@ -48,7 +47,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         .distinct()
     )
     labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
+    settled = False
+    while not settled:
         # Each node takes the smallest label among itself and its neighbours.
         offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
             F.col("src").alias("id"), "label"
@@ -68,10 +68,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         )
         settled = moved.isEmpty()
         labels = jumped
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select("id", F.col("label").alias("component"))
 
 
