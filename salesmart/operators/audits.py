@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import money_sum
-from salesmart.operators.star import dimension, fact_sales
+from salesmart.operators.star import has_all_sale_keys
 from salesmart.schema import ENTITY_DIMENSIONS
 
 # Reason labels of sales the fact drops, one per missing key, in key order.
@@ -90,24 +90,22 @@ def fact_dropped_rows(raw: DataFrame) -> DataFrame:
 
 def dimension_key_conflicts(raw: DataFrame) -> DataFrame:
     """Customer, product and seller ids with more than one attribute version, with
-    their number of versions and of fact rows (which a join would multiply)."""
-    fact = fact_sales(raw)
+    their number of versions and of fact rows (which a join would multiply).
+
+    Fact rows are counted while the versions are found: one scan for each dimension, no join.
+    """
     parts = []
     for spec, label in zip(ENTITY_DIMENSIONS, ("customer", "product", "seller")):
         versions = (
-            dimension(raw, spec)
-            .groupBy(F.col(spec.key).alias("id"))
-            .agg(F.count(F.lit(1)).alias("versions"))
-            .where(F.col("versions") > 1)
+            raw.where(F.col(spec.source_key).isNotNull())
+            .groupBy(F.col(spec.source_key).alias("id"), *[F.col(src) for _, src in spec.columns])
+            .agg(F.count_if(has_all_sale_keys()).alias("fact_rows"))
         )
-        fact_rows = fact.groupBy(F.col(spec.key).alias("id")).agg(F.count(F.lit(1)).alias("fact_rows"))
         parts.append(
-            versions.join(fact_rows, "id", "left").select(
-                F.lit(label).alias("dimension"),
-                F.col("id").cast("int"),
-                "versions",
-                F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
-            )
+            versions.groupBy("id")
+            .agg(F.count(F.lit(1)).alias("versions"), F.sum("fact_rows").alias("fact_rows"))
+            .where(F.col("versions") > 1)
+            .select(F.lit(label).alias("dimension"), F.col("id").cast("int"), "versions", "fact_rows")
         )
     out = parts[0]
     for p in parts[1:]:

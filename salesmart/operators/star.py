@@ -154,18 +154,18 @@ def conformed_dimension(raw: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Exactly one row per id, with the attributes of the id's latest sale.
 
     Rows are compared by sale date (NULL lowest), then by the attribute tuple
-    left to right (NULL lowest, strings by code point). ``max`` over a struct
-    does this in one partial-then-final aggregation, so a hot id is reduced
-    map-side and never gathered into one task.
+    left to right (NULL lowest, strings by code point). Sales are first reduced to
+    the latest date of each attribute tuple, which hashing does without a sort; only
+    these few versions are then compared as structs.
     """
-    latest = F.max(
-        F.struct(F.col("sale_date"), *[F.col(src).alias(out) for out, src in spec.columns])
-    ).alias("latest")
+    attrs = spec.attribute_names
     return (
         raw.where(F.col(spec.source_key).isNotNull())
-        .groupBy(F.col(spec.source_key).alias(spec.key))
-        .agg(latest)
-        .select(spec.key, *[F.col(f"latest.{out}").alias(out) for out in spec.attribute_names])
+        .groupBy(*_dimension_projection(spec))
+        .agg(F.max("sale_date").alias("last_sale"))
+        .groupBy(spec.key)
+        .agg(F.max(F.struct("last_sale", *attrs)).alias("latest"))
+        .select(spec.key, *[F.col(f"latest.{a}").alias(a) for a in attrs])
     )
 
 
