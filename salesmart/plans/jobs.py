@@ -292,11 +292,24 @@ def raw_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _reports_from_star(spark: SparkSession, tables_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """All reports over a refreshed, stored star, so that no dimension is built twice."""
+    raw = read_raw(spark, tables_dir)
+    star_job.star_schema_build(raw, warehouse)
+    return report_job.shared_reports(star_job.read_star(warehouse) | {"raw": raw})
+
+
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all 18 reports to the warehouse sink; one (report, ok, error) row each."""
-    reports = report_job.shared_reports(_inputs(spark, tables_dir))
-    return report_job.publish_reports(spark, reports, WarehouseSink(Warehouse(spark)),
-                                      raise_on_failure=False)
+    warehouse = Warehouse(spark)
+    reports = _reports_from_star(spark, tables_dir, warehouse)
+    return report_job.publish_reports(spark, reports, WarehouseSink(warehouse), raise_on_failure=False)
+
+
+def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the six subject marts to the warehouse sink; the stored rows of each report in them."""
+    warehouse = Warehouse(spark)
+    return report_job.publish_marts(_reports_from_star(spark, tables_dir, warehouse), WarehouseSink(warehouse, "marts"))
 
 
 def report_marts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,8 +323,9 @@ def report_marts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the 18 reports, then list each report table stored in the sink's
     report namespace with its row count."""
-    sink = WarehouseSink(Warehouse(spark))
-    reports = report_job.shared_reports(_inputs(spark, tables_dir))
+    warehouse = Warehouse(spark)
+    sink = WarehouseSink(warehouse)
+    reports = _reports_from_star(spark, tables_dir, warehouse)
     report_job.publish_reports(spark, reports, sink, raise_on_failure=True)
     return report_job.report_row_counts(sink)
 

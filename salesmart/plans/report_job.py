@@ -8,14 +8,14 @@ job over the published star and the raw table.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concurrent.futures import ThreadPoolExecutor
-
 from salesmart.functions.lineage import reliable_checkpoint
-from salesmart.operators.reports import build_reports, build_reports_shared, fact_rollup, raw_rollup
+from salesmart.operators.reports import MARTS, build_reports_shared, fact_rollup, mart, raw_rollup
 from salesmart.plans.star_job import read_star
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schema import REPORT_NAMES
@@ -34,16 +34,12 @@ def shared_reports(tables: dict[str, DataFrame], names: list[str] | None = None)
     The fact and the raw table are each scanned once (both at the same time),
     into small per-key totals that are checkpointed to the session's checkpoint
     folder (reliable storage, so a lost executor does not force a rescan); every
-    report then reads those totals or a dimension.
+    report then reads those totals or a dimension. An error in a rollup stops the run.
     """
-    try:
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            fact_job = pool.submit(reliable_checkpoint, fact_rollup(tables["fact_sales"]))
-            raw_job = pool.submit(reliable_checkpoint, raw_rollup(tables["raw"]))
-            fact_totals, raw_totals = fact_job.result(), raw_job.result()
-    except Exception as exc:  # a rollup failed: fall back to one plan per report
-        log.error("shared rollups failed, computing reports one by one: %s", str(exc)[:500])
-        return build_reports(tables, names or REPORT_NAMES)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fact_job = pool.submit(reliable_checkpoint, fact_rollup(tables["fact_sales"]))
+        raw_job = pool.submit(reliable_checkpoint, raw_rollup(tables["raw"]))
+        fact_totals, raw_totals = fact_job.result(), raw_job.result()
     built = build_reports_shared(tables, fact_totals, raw_totals)
     return {n: built[n] for n in (names or REPORT_NAMES)}
 
@@ -57,7 +53,7 @@ def report_sink(report: DataFrame, name: str, sink) -> bool:
         sink.write(name, report)
         return True
     except Exception as exc:  # connection, type or compute error
-        log.error("report %s was not written: %s", name, str(exc)[:500])
+        log.error("report %s was not written: %s", name, exc)
         return False
 
 
@@ -115,3 +111,16 @@ def report_row_counts(sink: WarehouseSink) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.orderBy("table_name")
+
+
+def publish_marts(reports: dict[str, DataFrame], sink: WarehouseSink) -> DataFrame:
+    """Replace the six mart tables in ``sink``, then count what is stored: one row
+    (table_name, report, total_rows) per mart and report, 0 for an empty report."""
+    publish_reports(sink.spark, {f"mart_{subject}": mart(subject, reports) for subject in MARTS}, sink)
+    parts = [(f"mart_{subject}", name) for subject, names in MARTS.items() for name in names]
+    expected = sink.spark.createDataFrame(parts, "table_name string, report string")
+    stored = [sink.read(f"mart_{subject}").select("report") for subject in MARTS]
+    counts = reduce(DataFrame.unionAll, stored).groupBy("report").agg(F.count(F.lit(1)).alias("total_rows"))
+    return expected.join(counts, "report", "left").select(
+        "table_name", "report", F.coalesce("total_rows", F.lit(0)).alias("total_rows")
+    ).orderBy("table_name", "report")

@@ -50,7 +50,7 @@ class WarehouseSink:
                 rows = version.write(name, df)
                 return WriteStatus(name, True, rows)
             except Exception as exc:  # a report's compute or write error
-                log.error("report %s failed: %s", name, str(exc)[:500])
+                log.error("report %s failed: %s", name, exc)
                 return WriteStatus(name, False, None, _message(exc))
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -90,7 +90,7 @@ class JdbcSink:
                 self.write(name, df)
                 statuses.append(WriteStatus(name, True))
             except Exception as exc:  # a report's compute or write error
-                log.error("report %s failed: %s", name, str(exc)[:500])
+                log.error("report %s failed: %s", name, exc)
                 statuses.append(WriteStatus(name, False, None, _message(exc)))
         return statuses
 
@@ -99,5 +99,4 @@ class JdbcSink:
 
 
 def _message(exc: BaseException) -> str:
-    text = str(exc).strip() or type(exc).__name__
-    return text.splitlines()[0][:1000] if text else type(exc).__name__
+    return str(exc).strip() or type(exc).__name__

@@ -120,3 +120,48 @@ def test_unused_versions_lists_superseded_and_unpublished_folders(spark, warehou
     unused = set(warehouse.unused_versions("ns"))
     assert unused == {first.rsplit("/", 1)[0], pending.path("t").rsplit("/", 1)[0]}
     assert [r.x for r in warehouse.read("ns", "t").collect()] == [2]
+
+
+def test_an_append_that_commits_after_an_overwrite_is_kept(spark, warehouse):
+    slow = warehouse.begin("ns", mode="append")
+    slow.write("t", spark.createDataFrame([(2,)], "x int"))
+    warehouse.publish("ns", {"t": spark.createDataFrame([(1,)], "x int")})
+    slow.commit()
+    assert sorted(r.x for r in warehouse.read("ns", "t").collect()) == [1, 2]
+
+
+class _StopsBeforeTheStar(Warehouse):
+    """A warehouse that fails between a refresh's two commits."""
+
+    def publish(self, namespace, *args, **kwargs):
+        if namespace == star_job.STAR:
+            raise RuntimeError("made-up stop")
+        return super().publish(namespace, *args, **kwargs)
+
+
+def test_refresh_run_again_after_a_stop_adds_its_batch_once(spark, tmp_path, sf0001):
+    raw = read_raw(spark, sf0001)
+    first, batch = raw.where("id % 3 > 0"), raw.where("id % 3 = 0")
+    root = str(tmp_path / "inc")
+    warehouse = Warehouse(spark, root)
+    warehouse.publish("raw", {"mock_data": first})
+    star_job.star_schema_build(first, warehouse)
+    with pytest.raises(RuntimeError):
+        star_job.incremental_star_refresh(batch, _StopsBeforeTheStar(spark, root), tag="b1")
+    for _ in range(2):
+        star_job.incremental_star_refresh(batch, warehouse, tag="b1")
+    everything = first.unionByName(batch)
+    assert warehouse.read("raw", "mock_data").count() == everything.count()
+    for name, full in star.build_star(everything).items():
+        assert warehouse.read(star_job.STAR, name).count() == full.count(), name
+
+
+def test_marts_are_stored_with_every_row_of_their_reports(spark, warehouse, sf0001):
+    raw = read_raw(spark, sf0001)
+    tables = star.build_star(raw) | {"raw": raw}
+    sink = WarehouseSink(warehouse, "marts")
+    for _ in range(2):
+        counts = report_job.publish_marts(report_job.shared_reports(tables), sink).collect()
+    assert len(counts) == 18 and len(sink.tables()) == 6
+    built = reports.build_reports(tables)
+    assert {r["report"]: r["total_rows"] for r in counts} == {name: df.count() for name, df in built.items()}
