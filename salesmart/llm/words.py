@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SHINGLE_WORDS = 5
-#: Bytes of text looked at together; a longer text is taken alone, whole.
-CHUNK_BYTES = 1 << 20
+#: Bytes of text looked at together; a longer text is taken alone, whole. The arrays made on the way take some 80 times as much.
+CHUNK_BYTES = 1 << 18
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -58,7 +58,7 @@ class SpanHasher:
     """64-bit hashes of spans of the same bytes; equal bytes hash alike wherever they stand."""
 
     def __init__(self, data: np.ndarray, fold: bool):
-        up, self.down = _powers(max(21, int(len(data)).bit_length()))
+        up, self.down = _powers(max(CHUNK_BYTES, len(data)).bit_length())
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((FOLDED if fold else CODES)[data] * up[: len(data)], out=self.sums[1:])
 
