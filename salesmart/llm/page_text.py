@@ -3,8 +3,9 @@
 The pages of a host are merged into one tree: a branch is a path of elements with their
 classes. Over all pages of the host, the entropy of a branch's layout and that of its text
 tell how important it is. Menus, notices and slogans hardly change from page to page; the
-article does. Branches of low importance are cut from every page, as are elements whose
-name or class says that they are not content.
+article does. Branches of low importance are cut from every page, except for articles in
+them, as are elements whose name or class says that they are not content. Pages with the
+same article are one piece of evidence.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.urls import host_of
 from salesmart.llm.words import with_id
 
-#: A branch is judged when at least so many pages of its host have it.
+#: A branch is judged when at least so many pages of its host have it, with different articles.
 MIN_PAGES = 10
 #: A branch goes if its entropy is under this part of that of the host's whole pages.
 MIN_IMPORTANCE = 0.2
@@ -55,6 +57,7 @@ class Node:
     path: str
     silent: bool
     article: bool
+    cut: bool = False
 
 
 @dataclass
@@ -80,7 +83,7 @@ def read_page(html: str, cut: frozenset[str] = frozenset()) -> Page:
 
     def add(text: str) -> None:
         node = open_[-1]
-        if node.silent or not text:
+        if node.silent or node.cut or not text:
             return
         words.append(text)
         if not text.isspace():
@@ -121,8 +124,8 @@ def read_page(html: str, cut: frozenset[str] = frozenset()) -> Page:
         path = f"{parent.path}/{tag}.{re.sub(r'[0-9/]+', '0', names)}" if branch else parent.path
         article = parent.article or tag in ARTICLE
         named = tag not in ARTICLE and tag not in ("body", "html") and NOT_CONTENT.search(names) is not None
-        silent = parent.silent or tag in BOILERPLATE or tag == "header" and not article or named or branch and path in cut
-        open_.append(Node(tag, path, silent, article))
+        silent = parent.silent or tag in BOILERPLATE or tag == "header" and not article or named
+        open_.append(Node(tag, path, silent, article, not article and (parent.cut or branch and path in cut)))
     add(html[at:])
     close_block()
     return page
@@ -130,7 +133,10 @@ def read_page(html: str, cut: frozenset[str] = frozenset()) -> Page:
 
 def main_text(html: str | None, cut: frozenset[str] = frozenset()) -> str:
     """Blocks of the page's articles, or of the whole page if it has none, with an empty line between."""
-    page = read_page(html or "", cut)
+    return _main_blocks(read_page(html or "", cut))
+
+
+def _main_blocks(page: Page) -> str:
     only = any(page.in_article)
     return "\n\n".join(text for text, inside in zip(page.blocks, page.in_article, strict=True) if inside or not only)
 
@@ -140,18 +146,21 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
             page = read_page(html.as_py() or "")
-            rows += [(host, path, code, page.layout.get(path, 0)) for path, code in page.content.items()]
-        columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-        types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "path", "content", "layout"])
+            article = int.from_bytes(blake2b(_main_blocks(page).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+            rows += [(host, article, path, code, page.layout.get(path, 0)) for path, code in page.content.items()]
+        columns = list(zip(*rows, strict=True)) or [[], [], [], [], []]
+        types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "article", "path", "content", "layout"])
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
     """Branches to cut, from rows (host, html): rows (host, cut), cut being a list of paths."""
-    seen = pages.mapInArrow(_branches, "host string, path string, content long, layout long").checkpoint()
+    found = pages.mapInArrow(_branches, "host string, article long, path string, content long, layout long")
+    once = found.groupBy("host", "article", "path").agg(F.min(F.struct("content", "layout")).alias("codes"))
+    seen = once.select("host", "path", "codes.*").checkpoint()
 
     def entropy(column: str) -> DataFrame:
-        """Entropy over the pages that have the branch, as a part of the most that is possible."""
+        """Entropy over the different articles whose pages have the branch, as a part of the most that is possible."""
         values = seen.groupBy("host", "path", column).agg(F.count("*").alias("n"))
         sums = values.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
         part = 1 - F.col("nlogn") / (F.col("pages") * F.log("pages"))
