@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from salesmart.config import checkpoint_dir
@@ -21,3 +23,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a new Parquet table in the shared checkpoint folder and read back.
+
+    Unlike a checkpoint, the table has a known size, by which Spark picks later joins,
+    and later reads take only the columns they need.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
