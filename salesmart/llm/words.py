@@ -80,8 +80,8 @@ class Words:
         return SpanHasher(self.data, fold)(self.starts, self.ends)
 
 
-def find_words(texts: pa.Array) -> Words:
-    """Words of every text; a null text has none."""
+def find_words(texts: pa.Array, apart: np.ndarray = SPACE) -> Words:
+    """Words of every text, parted by the bytes that ``apart`` marks; a null text has none."""
     column = texts.cast(pa.large_binary())
     if column.null_count:
         column = column.fill_null(b"")
@@ -90,7 +90,7 @@ def find_words(texts: pa.Array) -> Words:
     data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~apart[data]
     begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     begins[edges] = inside[1:-1][edges]
