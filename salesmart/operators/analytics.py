@@ -333,3 +333,36 @@ def rating_correlation_pairwise(dim_product: DataFrame) -> DataFrame:
     both are present; NULL when undefined."""
     both = dim_product.where(F.col("rating").isNotNull() & F.col("reviews").isNotNull())
     return both.agg(pearson("rating", "reviews").alias("correlation_coefficient"))
+
+
+# Seasons ---------------------------------------------------------------------------
+
+
+def sales_seasonality(fact: DataFrame) -> DataFrame:
+    """Every month's revenue split into trend and season.
+
+    The trend is a moving average over a year, centred on the month. Revenue over trend,
+    averaged per month of the year and scaled to a mean of 1, is the season's index; revenue
+    over index is adjusted for the season. The calendar has no gaps: months
+    without sales count as 0. Windows run over one row per month.
+    """
+    monthly = _monthly_revenue(fact).select(month_index("year", "month").alias("idx"), "total_revenue")
+    months = monthly.agg(F.min("idx").alias("first"), F.max("idx").alias("last")).where("first IS NOT NULL")
+    calendar = months.select(F.explode(F.sequence("first", "last")).alias("idx"))
+    series = calendar.join(monthly, "idx", "left").withColumn("total_revenue", F.coalesce("total_revenue", F.lit(0)).cast(REVENUE_TYPE))
+    order = Window.orderBy("idx")
+    ends = F.lag("total_revenue", 6).over(order) + F.lead("total_revenue", 6).over(order)
+    between = F.sum("total_revenue").over(order.rowsBetween(-5, 5))
+    series = series.withColumn("trend", (ends.cast("double") / 2 + between.cast("double")) / 12).withColumn("season", F.col("idx") % 12)
+    ratio = F.when(F.col("trend") != 0, F.try_divide(F.col("total_revenue").cast("double"), "trend"))
+    seasons = series.groupBy("season").agg(F.avg(ratio).alias("level")).where("level IS NOT NULL")
+    every = Window.partitionBy()
+    seasons = seasons.select("season", F.when(F.count(F.lit(1)).over(every) == 12, F.try_divide("level", F.avg("level").over(every))).alias("season_index"))
+    return series.join(seasons, "season", "left").select(
+        F.floor(F.col("idx") / 12).cast("int").alias("year"),
+        (F.col("season") + 1).cast("int").alias("month"),
+        "total_revenue",
+        "trend",
+        "season_index",
+        F.when(F.col("season_index") != 0, F.try_divide(F.col("total_revenue").cast("double"), "season_index")).alias("adjusted_revenue"),
+    )

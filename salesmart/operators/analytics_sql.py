@@ -5,6 +5,7 @@ independent checks of the DataFrame code."""
 from __future__ import annotations
 
 from salesmart.operators.reports_sql import STAR_CTES, mean_money_sql
+from salesmart.operators.spelling import NAME_COLUMNS
 from salesmart.schema import RAW_COLUMNS
 
 _ALL_KEYS = (
@@ -301,3 +302,56 @@ SELECT file_name, original_file_name FROM (
 ) WHERE copy_no > 1
 """
 
+
+BEST_PARTNERS_OF_PRODUCTS = f"""
+WITH bought AS (SELECT DISTINCT sale_customer_id AS c, sale_product_id AS p FROM mock_data WHERE {_ALL_KEYS}),
+buyers AS (SELECT p, count(*) AS n FROM bought GROUP BY p),
+pairs AS (SELECT a.p, b.p AS q, count(*) AS customers FROM bought a JOIN bought b ON a.c = b.c AND a.p <> b.p GROUP BY a.p, b.p)
+SELECT p AS product_id, CAST(row_number() OVER (PARTITION BY p ORDER BY customers DESC, q) AS INTEGER) AS rank,
+       q AS other_product_id, customers,
+       CAST(customers * (SELECT count(DISTINCT c) FROM bought) AS DOUBLE) / (x.n * y.n) AS lift
+FROM pairs JOIN buyers x USING (p) JOIN buyers y ON y.p = q
+QUALIFY rank <= 5
+"""
+
+PRODUCTS_TO_OFFER = f"""
+WITH partners AS ({BEST_PARTNERS_OF_PRODUCTS}),
+bought AS (SELECT DISTINCT sale_customer_id AS c, sale_product_id AS p FROM mock_data WHERE {_ALL_KEYS}),
+candidates AS (
+    SELECT c, other_product_id AS q, count(*) AS support, CAST(sum(customers) AS BIGINT) AS shared_buyers
+    FROM bought JOIN partners ON p = product_id GROUP BY c, other_product_id)
+SELECT c AS customer_id, CAST(row_number() OVER (PARTITION BY c ORDER BY support DESC, shared_buyers DESC, q) AS INTEGER) AS rank,
+       q AS product_id, support, shared_buyers
+FROM candidates ANTI JOIN bought ON bought.c = candidates.c AND bought.p = q
+QUALIFY rank <= 5
+"""
+
+REVENUE_TREND_AND_SEASON = f"""
+WITH f AS (SELECT year(sale_date) * 12 + month(sale_date) - 1 AS m, sale_total_price AS r FROM mock_data WHERE {_ALL_KEYS}),
+series AS (
+    SELECT g.m, CAST(coalesce(sum(r), 0) AS DECIMAL(20,2)) AS total
+    FROM (SELECT unnest(generate_series(min(m), max(m))) AS m FROM f) g LEFT JOIN f USING (m) GROUP BY g.m),
+trends AS (
+    SELECT a.m, a.total, CASE WHEN count(*) = 13 THEN sum(CASE WHEN abs(a.m - b.m) = 6 THEN 0.5 ELSE 1 END * CAST(b.total AS DOUBLE)) / 12 END AS trend
+    FROM series a JOIN series b ON abs(a.m - b.m) <= 6 GROUP BY a.m, a.total),
+levels AS (SELECT m % 12 AS s, avg(CAST(total AS DOUBLE) / trend) AS level FROM trends WHERE trend <> 0 GROUP BY 1),
+seasons AS (SELECT s, level / (SELECT avg(level) FROM levels) AS season FROM levels WHERE (SELECT count(*) FROM levels) = 12)
+SELECT CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month, total AS total_revenue, trend,
+       season AS season_index, CASE WHEN season <> 0 THEN CAST(total AS DOUBLE) / season END AS adjusted_revenue
+FROM trends LEFT JOIN seasons ON s = m % 12
+"""
+
+
+def _one_spelling(column: str) -> str:
+    return f"""
+    (SELECT lower(v) AS name, min_by(v, (-n, v)) AS best
+     FROM (SELECT trim({column}, ' ') AS v, count(*) AS n FROM mock_data WHERE {column} IS NOT NULL GROUP BY 1) GROUP BY 1) AS {column}_names
+    ON {column}_names.name = lower(trim(mock_data.{column}, ' '))"""
+
+
+ONE_SPELLING_PER_NAME = (
+    "SELECT "
+    + ", ".join(f"{c}_names.best AS {c}" if c in NAME_COLUMNS else f"mock_data.{c}" for c, _, _ in RAW_COLUMNS)
+    + " FROM mock_data LEFT JOIN "
+    + " LEFT JOIN ".join(map(_one_spelling, NAME_COLUMNS))
+)

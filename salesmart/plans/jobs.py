@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import analytics, approx, audits, identity, ingest, models, star
+from salesmart.operators import affinity, analytics, approx, audits, identity, ingest, models, spelling, star
 from salesmart.operators import reports as rep
-from salesmart.plans import report_job, star_job
+from salesmart.plans import ingest_job, report_job, star_job
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.sinks import WarehouseSink
-from salesmart.sources.tables import read_raw, read_table
+from salesmart.sources.tables import overwrite_table, read_raw, read_table
 
 
 class _Inputs(dict):
@@ -524,3 +524,49 @@ def top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 seller names by revenue over the fact and the seller dimension."""
     raw = read_raw(spark, tables_dir)
     return rep.top_sellers(star.fact_sales(raw), star.dim_seller(raw))
+
+
+# Tills, names and what sells together ---------------------------------------------
+
+
+def till_exports_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the raw table from the tills' exports, each counted once in its last delivery."""
+    warehouse = Warehouse(spark)
+    rules = ingest.rules_from_catalog(read_table(spark, tables_dir, "source_columns"))
+    ingest_job.load_exports(read_table(spark, tables_dir, "till_exports"), rules, warehouse)
+    return warehouse.read(ingest_job.RAW, ingest_job.RAW_TABLE)
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the tills' corrected exports change each month's revenue."""
+    rules = ingest.rules_from_catalog(read_table(spark, tables_dir, "source_columns"))
+    return ingest_job.revenue_restatements(read_table(spark, tables_dir, "till_exports"), rules)
+
+
+def standardised_raw_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw table with one spelling per name, apart from the raw table itself."""
+    warehouse = Warehouse(spark)
+    overwrite_table(spelling.standardised_names(read_raw(spark, tables_dir)), warehouse, "standardised", "mock_data")
+    return warehouse.read("standardised", "mock_data")
+
+
+def also_bought_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, the five others that most of its buyers also bought."""
+    return affinity.also_bought_products(_fact(spark, tables_dir))
+
+
+def customer_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five products to offer every customer next."""
+    return affinity.customer_recommendations(_fact(spark, tables_dir))
+
+
+def sales_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue split into trend and season."""
+    return analytics.sales_seasonality(_fact(spark, tables_dir))
+
+
+def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the reports, then compare the revenue they store with that of the raw table."""
+    warehouse = Warehouse(spark)
+    report_job.publish_reports(spark, _reports_from_star(spark, tables_dir, warehouse), WarehouseSink(warehouse))
+    return report_job.revenue_reconciliation(read_raw(spark, tables_dir), WarehouseSink(warehouse))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.lineage import reliable_checkpoint
+from salesmart.functions.money import REVENUE_TYPE, money_sum
 from salesmart.operators.reports import MARTS, build_reports_shared, fact_rollup, mart, raw_rollup
 from salesmart.plans.star_job import read_star
 from salesmart.plans.warehouse import Warehouse
@@ -124,3 +125,24 @@ def publish_marts(reports: dict[str, DataFrame], sink: WarehouseSink) -> DataFra
     return expected.join(counts, "report", "left").select(
         "table_name", "report", F.coalesce("total_rows", F.lit(0)).alias("total_rows")
     ).orderBy("table_name", "report")
+
+
+#: Reports whose total_revenue covers every group, so that it can be added up.
+WHOLE_REVENUE_REPORTS = ("revenue_by_category", "monthly_sales", "yearly_sales", "sales_city", "supplier_country")
+
+
+def revenue_reconciliation(raw: DataFrame, sink: WarehouseSink) -> DataFrame:
+    """What the stored reports add up to, beside the revenue of the raw table: one row per report.
+
+    A difference is a finding, not an error: the star leaves out sales without all keys,
+    and product ids with several versions count their sales more than once.
+    """
+    nothing = F.lit(0).cast(REVENUE_TYPE)
+    stored = [sink.read(n).select(F.lit(n).alias("table_name"), F.col("total_revenue").cast(REVENUE_TYPE).alias("revenue")) for n in WHOLE_REVENUE_REPORTS]
+    totals = reduce(DataFrame.unionAll, stored).groupBy("table_name").agg(money_sum("revenue").alias("revenue"))
+    names = sink.spark.createDataFrame([(n,) for n in WHOLE_REVENUE_REPORTS], "table_name string")
+    return names.join(totals, "table_name", "left").select(
+        "table_name",
+        F.coalesce("revenue", nothing).alias("report_revenue"),
+        F.coalesce(raw.agg(money_sum("sale_total_price")).scalar(), nothing).alias("raw_revenue"),
+    ).withColumn("difference", (F.col("report_revenue") - F.col("raw_revenue")).cast(REVENUE_TYPE))

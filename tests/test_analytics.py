@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_bag, duckdb_rows
-from salesmart.operators import analytics, analytics_sql, audits, ingest, star, star_sql
+from salesmart.operators import affinity, analytics, analytics_sql, audits, ingest, spelling, star, star_sql
 from salesmart.sources.tables import read_raw, read_table
 
 
@@ -34,6 +34,10 @@ def _cases(t, raw, catalog, landing):
         "rfm_segments": (analytics.rfm_segments(fact), analytics_sql.RFM_SCORES),
         "revenue_period_comparison": (analytics.revenue_period_comparison(fact),
                                       analytics_sql.REVENUE_PERIOD_COMPARISON),
+        "also_bought_products": (affinity.also_bought_products(fact), analytics_sql.BEST_PARTNERS_OF_PRODUCTS),
+        "customer_recommendations": (affinity.customer_recommendations(fact), analytics_sql.PRODUCTS_TO_OFFER),
+        "sales_seasonality": (analytics.sales_seasonality(fact), analytics_sql.REVENUE_TREND_AND_SEASON),
+        "standardised_names": (spelling.standardised_names(raw), analytics_sql.ONE_SPELLING_PER_NAME),
         "rating_sales_correlation": (analytics.rating_sales_correlation(fact, t["dim_product"]),
                                      analytics_sql.RATING_UNITS_CORRELATION),
         "rating_correlation_pairwise": (analytics.rating_correlation_pairwise(t["dim_product"]),
