@@ -9,6 +9,8 @@ lies before each range, give every row its exact place in the corpus.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,12 +41,12 @@ def _range_of(place: Column, splitters: list[int]) -> Column:
 
 
 def shard(docs: DataFrame, shards: int = SHARDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Put every row into one of ``shards`` shards whose sizes differ by about one document.
+    """Put every row into one of ``shards`` shards of near equal size.
 
     Returns per input row: the id, ``size`` (UTF-8 bytes of the text, none for null, plus
     1), ``text_crc32`` (null for a null text), ``shard`` and ``slot``, the row's gapless
-    number in its shard. Equal texts get neighbouring slots, unless their group is overfull
-    or crosses the end of a shard. Identical rows are interchangeable. Needs a checkpoint folder.
+    number in its shard. Equal texts share a shard, unless together they are larger than about a
+    five-hundredth of the corpus. Identical rows are interchangeable. Needs a checkpoint folder.
     """
     text = F.col(text_column)
     rows = docs.select(
@@ -58,12 +60,14 @@ def shard(docs: DataFrame, shards: int = SHARDS, id_column: str = "doc_id", text
 
     drawn = rows.filter(_share(F.xxhash64("turn")) * total < F.col("size") * (RANGES * DRAWS))
     quantiles = drawn.select("place", F.ntile(RANGES).over(Window.orderBy("place")).alias("range"))
-    splitters = sorted({r[0] for r in quantiles.groupBy("range").agg(F.min("place")).collect()})[1:]
+    starts = Counter(r[1] for r in quantiles.groupBy("range").agg(F.min("place")).collect())
+    # A text that begins several ranges gets one for itself.
+    splitters = sorted(set(starts) | {place + 1 for place, n in starts.items() if n > 1})[1:]
     ranged = rows.withColumn("range", _range_of(F.col("place"), splitters))
 
     pieces = F.greatest(F.lit(1), F.ceil(F.sum("size") * RANGES / F.lit(2 * total))).alias("pieces")
     parts = ranged.groupBy("range").agg(pieces)
-    ranged = ranged.join(F.broadcast(parts), "range").withColumn("piece", F.floor(_share(F.col("turn")) * F.col("pieces"))).drop("pieces")
+    ranged = ranged.join(F.broadcast(parts), "range").withColumn("piece", F.floor(_share(F.col("turn")) * F.col("pieces")))
     line = Window.orderBy("range", "piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         ranged.groupBy("range", "piece")
@@ -76,7 +80,10 @@ def shard(docs: DataFrame, shards: int = SHARDS, id_column: str = "doc_id", text
         )
     )
     inside = Window.partitionBy("range", "piece").orderBy("place", "turn", "id")
-    middle = F.col("bytes_before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
+    # All rows of a text count as standing where the last of them does, so that no shard ends among them.
+    texts = Window.partitionBy("range", "piece").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
+    up_to = F.when(F.col("pieces") > 1, F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))).otherwise(F.sum("size").over(texts))
+    middle = F.col("bytes_before") + up_to - F.col("size") / 2
     placed = (
         ranged.join(F.broadcast(starts), ["range", "piece"])
         .select(
