@@ -21,6 +21,8 @@ from salesmart.llm.words import SPACE, SpanHasher, Words, chunks, constants, fin
 UNKNOWN = "und"
 #: Training reads at most this many documents of each language.
 TRAINING_DOCUMENTS = 400
+#: Longer texts are not learned from, which bounds what the driver collects.
+TRAINING_BYTES = 100_000
 TABLE_BITS = 18
 AFFIX_BYTES = (2, 4)
 PASSES = 6
@@ -180,11 +182,19 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
 
 
 def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """Fit a model on at most TRAINING_DOCUMENTS whole documents of each language, picked by a hash of their id."""
-    known = labelled.filter(F.col(language_column).isNotNull())
+    """Fit a model on at most TRAINING_DOCUMENTS whole documents of each language, picked by a hash of their id.
+
+    Texts of over TRAINING_BYTES are not picked. Without labels the model knows no language.
+    """
+    known = labelled.filter(F.col(language_column).isNotNull() & (F.octet_length(text_column) <= TRAINING_BYTES))
     turn = Window.partitionBy("language").orderBy("pick", "id")
+    # Only about as many rows as are needed are sorted, however many a language has.
+    sizes = known.groupBy(F.col(language_column).alias("language")).agg(F.count("*").alias("rows"))
+    pick = F.shiftrightunsigned(F.xxhash64(id_column), 11) / F.lit(1 << 53)
     picked = (
-        known.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.xxhash64(id_column).alias("pick"))
+        known.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), pick.alias("pick"))
+        .join(F.broadcast(sizes), "language")
+        .filter(F.col("pick") * F.col("rows") < 2 * TRAINING_DOCUMENTS)
         .withColumn("n", F.row_number().over(turn))
         .filter(F.col("n") <= TRAINING_DOCUMENTS)
         .select("id", "language")
@@ -244,8 +254,8 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
 
     Returns per input row: the id, ``lang_pred`` (the language with the largest expected
     share of words), ``score`` (that share) and ``runs`` (stretches of words by language,
-    in order). A null text, or one without a letter, is ``und`` with score 0. Only the text
-    is used, whole. Nothing is shuffled.
+    in order). A null text, or one without a letter, is ``und`` with score 0, and so is every
+    text if the model knows no language. Only the text is used, whole. Nothing is shuffled.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
