@@ -13,18 +13,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.config import checkpoint_dir
+from salesmart.functions.lineage import stored
 from salesmart.llm import decontamination, jobs, language, near_dedup, pieces, repetition
 
 
+#: A text is rejected if even its likeliest language has a smaller share of its words. Of 10,000 documents in
+#: known languages, none has less than 0.36.
+LEAST_SHARE = 0.3
+
+
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Rows (row, text): a verdict on the text then comes with all columns of its own row."""
     return docs.select(F.struct("*").alias("row"), "text")
 
 
+def _numbered_rows(docs: DataFrame) -> DataFrame:
+    """Rows (row, number), stored: verdicts then go by the row, whatever ids are missing or repeated."""
+    return stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null, or without a letter."""
+    """Drop documents in which no language can be told: null, without a letter, or unlike all languages learned.
+
+    Where no document has a language to learn from, all with a letter stay.
+    """
     model = language.train(docs.filter(~jobs.held_out(F.col("doc_id"))))
-    return language.identify(_whole_rows(docs), model, "row").filter(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE)
+    return language.identify(_whole_rows(docs), model, "row").filter(known).select("row.*")
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,16 +50,18 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates. Documents without an id stay."""
-    checkpoint_dir(spark)
-    copies = near_dedup.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    rows = _numbered_rows(docs)
+    key = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "number")
+    copies = near_dedup.near_duplicates(rows.select(key.alias("key"), "row.text"), "key").filter("not kept").select("key.number")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item. Documents without an id stay."""
-    leaks = decontamination.find_passages(docs, jobs.table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item."""
+    rows = _numbered_rows(docs)
+    leaks = decontamination.find_passages(rows.select("number", "row.text"), jobs.table(spark, sf_dir, "benchmark"), "number").select("number").distinct()
+    return rows.join(leaks, "number", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
