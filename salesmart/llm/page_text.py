@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.lineage import stored
 from salesmart.llm.urls import host_of
 from salesmart.llm.words import with_id
 
@@ -31,16 +32,22 @@ MIN_IMPORTANCE = 0.2
 
 #: Elements whose content is never text of the page.
 SILENT = "script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|select|textarea|button|title|head"
+#: The rest of a tag. Quotes count only where a value begins; elsewhere they are plain characters.
+REST = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)|[^>])*+"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?:\s[^>]*)?/>|<({SILENT})(?=[\s/>]){REST}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({REST})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=/>]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 #: Words in a class, id or role that mark what is not content.
 NOT_CONTENT = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Inside an article only these elements go by name, and only if a whole name says so.
+CONTAINERS = frozenset("div section aside ul ol".split())
+#: Names of articles that readers wrote.
+READERS = frozenset("comment comments reply replies".split())
 BOILERPLATE = frozenset("nav aside footer form dialog menu".split())
 ARTICLE = frozenset("article main".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -70,6 +77,24 @@ class Page:
     layout: dict[str, int] = field(default_factory=dict)
 
 
+def _names(attributes: str) -> str:
+    """Classes, id and role of an element."""
+    if "=" not in attributes:
+        return ""
+    return " ".join(a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role"))
+
+
+def _is_no_content(tag: str, names: str, in_article: bool) -> bool:
+    """Whether the element's names say that it is not content."""
+    if tag in ("body", "html") or not names:
+        return False
+    if tag in ARTICLE:
+        return not READERS.isdisjoint(names.lower().split())
+    if in_article:
+        return tag in CONTAINERS and any(NOT_CONTENT.fullmatch(name) for name in names.split())
+    return NOT_CONTENT.search(names) is not None
+
+
 def read_page(html: str, cut: frozenset[str] = frozenset()) -> Page:
     """Walk through a page once, leaving out boilerplate elements and the branches in ``cut``."""
     page, open_, words = Page(), [Node("", "", False, False)], []
@@ -119,11 +144,11 @@ def read_page(html: str, cut: frozenset[str] = frozenset()) -> Page:
         page.layout[parent.path] = zlib.crc32(tag.encode(), page.layout.get(parent.path, 0))
         if tag in VOID or token[4].endswith("/") and tag not in ARTICLE:
             continue
-        names = " ".join(a or b or c for a, b, c in NAMED.findall(token[4])) if "=" in token[4] else ""
+        names = _names(token[4])
         branch = tag not in INLINE and tag not in TEXT_BLOCKS
         path = f"{parent.path}/{tag}.{re.sub(r'[0-9/]+', '0', names)}" if branch else parent.path
         article = parent.article or tag in ARTICLE
-        named = tag not in ARTICLE and tag not in ("body", "html") and NOT_CONTENT.search(names) is not None
+        named = _is_no_content(tag, names, parent.article)
         silent = parent.silent or tag in BOILERPLATE or tag == "header" and not article or named
         open_.append(Node(tag, path, silent, article, not article and (parent.cut or branch and path in cut)))
     add(html[at:])
@@ -181,8 +206,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     Needs a checkpoint folder.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html"))
-    # Stored first, so that Spark can split the join where one host has very many pages.
-    cut = unimportant_branches(rows.select("host", "html")).checkpoint()
+    # Stored first: by its size Spark sends the table to every task or, if it is large, splits hosts of very many pages.
+    cut = stored(unimportant_branches(rows.select("host", "html")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
