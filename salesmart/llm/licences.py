@@ -36,7 +36,13 @@ NOTICES = {
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only"],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"],
 }
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright\b|©|\(c\)\s*(copyright\b|\d{4})|all rights reserved\b[^\p{L}\n]*$)[^\n]*$"
+#: Copyright notices: the word or sign at the start of a line, then a sign or a year (or the place for one). A notice
+#: ends with its line, or before the permission that GNU licences add to it. Their sample notices go wherever they stand.
+COPYRIGHT_NOTICE = (
+    r"(?i)copyright\s+\(c\)\s+<?year>?\s+<?name\s+of\s+author>?"
+    r"|(?m:^)[^\p{L}\p{N}\n]*(?:copyright[\s:]*(?:©|\(c\)|[\[<{(]?(?:\d{4}|year|yyyy)\b)|©|\(c\)\s*(?:copyright\b|\d{4}))(?:(?:[^\n]|\n(?!\s*\n)){0,400}?(?=everyone\s+is\s+permitted)|[^\n]*)"
+    r"|(?m:^)[^\p{L}\p{N}\n]*all rights reserved\b[^\p{L}\n]*(?m:$)"
+)
 
 
 def canonical(text: Column) -> Column:
@@ -44,7 +50,7 @@ def canonical(text: Column) -> Column:
 
     Every word has blanks of its own on both sides, so that neighbours are replaced alike.
     """
-    plain = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), COPYRIGHT_LINE, " ")
+    plain = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), COPYRIGHT_NOTICE, " ")
     plain = F.concat(F.lit(" "), F.replace(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}\n]+", "  "), F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for spelling, word in SAME_WORD.items():
         plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {word} "))
