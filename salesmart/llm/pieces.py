@@ -43,6 +43,8 @@ class Transducer:
             raise ValueError("needs a model with byte fallback, blanks in front of pieces and the identity normaliser")
         self.names = {i: name for name, i in self.ids.items()}
         self.ranks = {name: -source.get_score(i) for name, i in self.ids.items()}
+        if any(rank != int(rank) for rank in self.ranks.values()):
+            raise ValueError("needs a vocabulary of ranked merges, not one of piece probabilities")
         self.begins = {name[:k] for name in self.ids for k in range(1, len(name) + 1)}
         self.output = [b""] * len(names)
         for value, i in self.bytes.items():
