@@ -3,10 +3,12 @@
 Each text's set of shingles is reduced by one-permutation hashing: one hash
 function deals the shingles into bins, every bin keeps its smallest value, and an
 empty bin borrows from a pseudo-random filled one (optimal densification). Groups
-of bins form bands; texts that agree on a whole band meet in a bucket. Within a
-bucket star-shaped pairs are formed, centre to member, and confirmed on the full
-shingle sets. Members that end up in other groups than the centre get new stars, with other centres, for a
-fixed number of turns. So a bucket of n texts costs about n comparisons a turn and not n squared.
+of bins form bands; texts that agree on a whole band meet in a bucket, and texts that buckets join
+are a family. Every text of a family is compared with every other on the full shingle sets, inside
+tasks of bounded size, so no pair becomes a row.
+
+In a family too large for one task, star-shaped pairs (centre to member) first join most texts, at
+some n comparisons a turn. Then only texts outside its largest group are compared with all others.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.lineage import stored
@@ -26,8 +28,13 @@ from salesmart.llm.words import SHINGLE_WORDS, chunks, constants, find_words, mi
 SIMILARITY_PERCENT = 75
 BINS = 128
 BANDS = 32
-#: How often stars are formed. In a family of 1,000 edited copies that many turns join 99.6 % of the groups that all pairs join, three 99.1 %.
-TURNS = 4
+#: How often stars are formed in large families.
+TURNS = 2
+#: Shingles that one side of a comparison within a task holds; a short text counts as LEAST_SHINGLES.
+BLOCK_SHINGLES = 1_000_000
+LEAST_SHINGLES = 200
+#: Up to so many ids of texts to compare are sent to every executor; above, all texts are shuffled to find them.
+BROADCAST_IDS = 2_000_000
 #: Shingles of centres (8 bytes each) that may be sent to every executor; above, rows are shuffled.
 BROADCAST_SHINGLES = 1_000_000
 
@@ -82,6 +89,49 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def linked(asking: dict[bytes, np.ndarray], asked: dict[bytes, np.ndarray]) -> Iterator[tuple[bytes, bytes]]:
+    """Links between the asking and the asked sets, by name: no more than are needed to join the same groups."""
+    names, sizes = list(asked), np.array([len(s) for s in asked.values()])
+    known, codes = np.unique(np.concatenate(list(asked.values())), return_inverse=True)
+    starts, label, inside = np.cumsum(sizes) - sizes, np.arange(len(names)), asking.keys() <= asked.keys()
+    for name, own in asking.items():
+        mark = np.zeros(len(known), np.int32)
+        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        mark[at[known[at] == own]] = 1
+        both = np.add.reduceat(mark[codes], starts)
+        near = np.flatnonzero(both * 100 >= (len(own) + sizes - both) * SIMILARITY_PERCENT)
+        groups, first = np.unique(label[near], return_index=True)
+        yield from ((name, names[i]) for i in near[first] if names[i] != name)
+        if len(groups) > 1:
+            label[np.isin(label, groups)] = groups[0]
+            if inside and (label == label[0]).all():
+                return
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) within each cell, for rows (cell, asks, asked, text) sorted by cell."""
+
+    def found() -> Iterator[pa.RecordBatch]:
+        links = list(linked(asking, asked)) if asking and asked else []
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(end, pa.binary()) for end in zip(*links, strict=True)], ["a", "b"])
+
+    current, asking, asked = None, {}, {}
+    for batch in chunks(batches):
+        sets = shingle_sets(find_words(batch.column("text")))
+        for cell, asks, is_asked, own in zip(*(batch.column(c).to_pylist() for c in ("cell", "asks", "asked")), sets, strict=True):
+            if cell != current:
+                yield from found()
+                current, asking, asked = cell, {}, {}
+            if len(own):
+                name = digest(own)
+                if asks:
+                    asking[name] = own
+                if is_asked:
+                    asked[name] = own
+    yield from found()
+
+
 def near_misses(compared: DataFrame) -> DataFrame:
     """The highest similarity by which each node missed a link: rows (node, missed), perhaps two for a node."""
     misses = compared.filter(F.col("percent") < SIMILARITY_PERCENT)
@@ -114,13 +164,6 @@ def star_pairs(placed: DataFrame, turn: int) -> DataFrame:
     return _different(placed.join(centres.toDF("bucket", "other", "other_component", "other_size"), "bucket"))
 
 
-def open_pairs(placed: DataFrame) -> DataFrame:
-    """All pairs (a, b) that share a bucket but no group; their number grows with the square of a bucket's size."""
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    some = placed.join(split.select("bucket"), "bucket").checkpoint()
-    return _different(some.join(some.select("bucket", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component")), "bucket").filter("node < other"))
-
-
 def _different(pairs: DataFrame) -> DataFrame:
     """Distinct pairs of different groups, without those whose sizes alone rule out the similarity."""
     near = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * SIMILARITY_PERCENT
@@ -146,11 +189,69 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", every_pair: bool = False) -> DataFrame:
+def star_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Groups (node, component) that some turns of stars find among the members (node, size, bucket) of large families."""
+    sets = texts.mapInArrow(_full_sets, "node binary, shingles array<long>").groupBy("node").agg(F.any_value("shingles").alias("shingles"))
+    sets = stored(sets.join(members.select("node").distinct(), "node", "left_semi"))
+    groups = members.limit(0).select("node", F.col("node").alias("component"))
+    missed = members.limit(0).select("node", F.lit(0.0).alias("missed"))
+    for turn in range(TURNS):
+        more = stored(compare(star_pairs(placed_members(members, groups, missed), turn), sets))
+        links = more.filter(F.col("percent") >= SIMILARITY_PERCENT).select("a", "b")
+        groups = connected(groups.toDF("a", "b").union(links))
+        missed = stored(missed.union(near_misses(more)).groupBy("node").agg(F.max("missed").alias("missed")))
+    return groups
+
+
+def _blocks(load: Column) -> Column:
+    return F.ceil(F.sum(load) / BLOCK_SHINGLES).cast("int")
+
+
+def large_family_cells(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Cells in which nodes (node, id, family, load) outside their family's largest group meet the whole family.
+
+    The family is cut into blocks, and so are those outside; every two blocks make a cell.
+    """
+    placed = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    loads = placed.groupBy("family", "component").agg(F.sum("load").alias("load"))
+    largest = loads.groupBy("family").agg(F.max_by("component", F.struct("load", "component")).alias("largest"))
+    placed = placed.join(largest, "family").withColumn("outside", F.col("component") != F.col("largest"))
+    counts = placed.groupBy("family").agg(_blocks(F.col("load")).alias("blocks"), _blocks(F.when(F.col("outside"), F.col("load"))).alias("outer"))
+    dealt = placed.join(counts.filter("outer > 0"), "family").withColumn("drawn", F.xxhash64("node"))
+    asked = dealt.select("id", "family", F.expr("pmod(drawn, blocks)").alias("x"), F.explode(F.expr("sequence(0, outer - 1)")).alias("y"), F.lit(False).alias("asks"))
+    asks = dealt.filter("outside").select("id", "family", F.explode(F.expr("sequence(0, blocks - 1)")).alias("x"), F.expr("pmod(drawn, outer)").alias("y"), F.lit(True).alias("asks"))
+    return asked.union(asks).select("id", F.xxhash64("family", "x", "y").alias("cell"), "asks", (~F.col("asks")).alias("asked"))
+
+
+def family_links(nodes: DataFrame, members: DataFrame, rows: DataFrame, every_pair: bool) -> DataFrame:
+    """Links (a, b) that join the groups of all nodes (node, id), whose texts are in the rows (id, text)."""
+    centres = members.groupBy("bucket").agg(F.min("node").alias("b"))
+    families = connected(members.join(centres, "bucket").select(F.col("node").alias("a"), "b"))
+    load = F.greatest("n_shingles", F.lit(LEAST_SHINGLES)).alias("load")
+    placed = stored(nodes.select("node", "id", load).join(families.toDF("node", "family"), "node"))
+    wanted = placed.select(F.col("id").alias("wanted")).distinct()
+    small = F.broadcast if placed.count() <= BROADCAST_IDS else lambda table: table
+    texts = stored(rows.join(small(wanted), F.col("id").eqNullSafe(F.col("wanted")), "left_semi"))
+
+    sizes = placed.groupBy("family").agg(F.sum("load").alias("total"))
+    large = stored(sizes.filter(F.col("total") > BLOCK_SHINGLES).select("family"))
+    cells = placed.join(large, "family", "left_anti").select("id", F.xxhash64("family").alias("cell"), F.lit(True).alias("asks"), F.lit(True).alias("asked"))
+    groups = None
+    if not large.isEmpty():
+        crowd = stored(placed.join(large, "family"))
+        groups = star_groups(stored(members.join(crowd.select("node"), "node", "left_semi")), texts.join(crowd.select(F.col("id").alias("wanted")).distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi"))
+        if every_pair:
+            cells = cells.union(large_family_cells(crowd, groups))
+    dealt = texts.join(cells.withColumnRenamed("id", "wanted"), F.col("id").eqNullSafe(F.col("wanted"))).select("cell", "asks", "asked", "text")
+    links = dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(_links, "a binary, b binary")
+    return links.union(groups) if groups is not None else links
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", every_pair: bool = True) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of 0.75 or more.
 
-    ``every_pair`` also compares all members of a bucket that the stars leave apart. That finds the
-    last links within very large families of edited copies, at a cost that grows with their square.
+    Without ``every_pair``, families too large for one task are joined by stars alone, which is
+    faster and leaves out some links within them.
 
     Returns one row per input row: the id, ``n_shingles``, ``component_id`` (the smallest
     id that links lead to) and ``kept`` (true for the document with that id). A text
@@ -165,20 +266,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     members = nodes.select("node", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
     members = stored(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket").drop("n"))
-
-    wanted = nodes.select("node", "id").join(members, "node", "left_semi").select(F.col("id").alias("wanted")).distinct()
-    texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = stored(texts.mapInArrow(_full_sets, "node binary, shingles array<long>").groupBy("node").agg(F.any_value("shingles").alias("shingles")))
-    groups = nodes.limit(0).select("node", F.col("node").alias("component"))
-    missed = nodes.limit(0).select("node", F.lit(0.0).alias("missed"))
-    for turn in range(TURNS + every_pair):
-        placed = placed_members(members, groups, missed)
-        more = stored(compare(open_pairs(placed) if turn == TURNS else star_pairs(placed, turn), sets))
-        links = more.filter(F.col("percent") >= SIMILARITY_PERCENT).select("a", "b")
-        if not links.isEmpty():
-            groups = connected(groups.toDF("a", "b").union(links))
-        if turn + 1 < TURNS:
-            missed = stored(missed.union(near_misses(more)).groupBy("node").agg(F.max("missed").alias("missed")))
+    groups = connected(family_links(nodes, members, rows, every_pair))
     smallest = nodes.select("node", "id").join(groups, "node").groupBy("component").agg(F.min("id").alias("component_id"))
     linked = groups.join(smallest, "component").select("node", F.col("component_id").alias("linked_id"))
     alone = nodes.select("node", F.col("id").alias("own_id"))

@@ -88,6 +88,16 @@ def test_large_family_of_edited_copies(spark):
     assert joined >= 0.99 * (len(texts) - len(set(group)))
 
 
+@pytest.mark.parametrize("block", [near_dedup.BLOCK_SHINGLES, 2_000])
+def test_chain_of_shifted_copies_is_one_group(spark, monkeypatch, block):
+    """Each text is like the next two only, so every link between neighbours counts; by the smaller block, the family fills many."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+    words = [f"w{i}" for i in range(1400)]
+    texts = [(i, " ".join(words[10 * i : 10 * i + 200])) for i in range(120)]
+    found = near_dedup.near_duplicates(spark.createDataFrame([*texts, (500, "another text")], "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {**{i: 0 for i, _ in texts}, 500: 500}
+
+
 def test_star_pairs_do_not_grow_with_the_square(spark):
     members = spark.range(4000).select(F.col("id").cast("string").cast("binary").alias("node"), (F.col("id") % 2).alias("bucket"), F.lit(9).alias("size"))
     nothing = members.limit(0).select("node", F.col("node").alias("component"))
