@@ -47,9 +47,16 @@ def raw_profile(raw: DataFrame, source_columns: DataFrame) -> DataFrame:
 
 
 def duplicate_sale_rows(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows occurring more than once, with their number of copies."""
+    """Distinct raw rows occurring more than once, with their number of copies.
+
+    Rows are first counted by a hash, so that only rows whose hash repeats are grouped by all their columns.
+    """
+    digest = F.xxhash64(*raw.columns).alias("_row_hash")
+    repeated = raw.groupBy(digest).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_row_hash")
     return (
-        raw.groupBy(*raw.columns)
+        raw.select("*", digest)
+        .join(repeated, "_row_hash", "left_semi")
+        .groupBy(*raw.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
