@@ -37,6 +37,18 @@ def test_append_versions_add_to_the_latest_replacement(spark, warehouse):
     assert [r.x for r in warehouse.read("ns", "t").collect()] == [3]
 
 
+def test_listing_does_not_ask_for_each_name(warehouse, tmp_path, monkeypatch):
+    names = [f"{i:03}, a b.json" for i in range(300)]
+    (tmp_path / "many").mkdir()
+    for name in names:
+        (tmp_path / "many" / name).write_text("{}")
+    client, asked = warehouse._fs._fs._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, *more, **named: (asked.append(command), send(command, *more, **named))[1])
+    assert warehouse._fs.list_names(str(tmp_path / "many")) == names
+    assert len(asked) < len(names) / 2
+
+
 def test_discarded_version_leaves_nothing(spark, warehouse, tmp_path):
     pending = warehouse.begin("ns")
     pending.write("t", spark.createDataFrame([(1,)], "x int"))
