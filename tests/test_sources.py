@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from salesmart.sources.jdbc import slicing_for
-from salesmart.sources.landing import list_files, name_matcher
+from salesmart.sources.landing import file_records, list_files, name_matcher
 
 
 def test_slicing_covers_the_bounds_and_caps_partitions():
@@ -33,6 +33,18 @@ def test_listing_sees_empty_files_and_skips_hidden_ones(spark, tmp_path):
     assert got == {"a.csv": 0, "b (1).csv": 2}
 
 
+def test_splitting_a_large_file_takes_little_memory():
+    import tracemalloc
+
+    content = b"header\n" + b'12,"made-up text",,2021-02-03\r\n' * 200_000
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in file_records(content)) == 200_000
+        assert tracemalloc.get_traced_memory()[1] < len(content) / 2
+    finally:
+        tracemalloc.stop()
+
+
 def test_global_positions_number_rows_in_order_across_partitions(spark):
     from pyspark.sql import functions as F
 
