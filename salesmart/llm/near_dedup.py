@@ -9,11 +9,15 @@ tasks of bounded size, so no pair becomes a row.
 
 In a family too large for one task, star-shaped pairs (centre to member) first join most texts, at
 some n comparisons a turn. Then only texts outside its largest group are compared with all others.
+
+Buckets miss a similar pair now and then. So every text also names its rarest shingles, a quarter of
+them and one: two similar texts always share one of these. Texts of different groups that share
+enough of them are compared in full, which leaves no link out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -38,6 +42,11 @@ BROADCAST_IDS = 2_000_000
 #: Shingles of centres (8 bytes each) that may be sent to every executor; above, rows are shuffled.
 BROADCAST_SHINGLES = 1_000_000
 
+#: One text in so many tells which shingles are common, and so many of these are told apart at most. This decides
+#: only how many texts are compared in vain, not which links are found.
+COMMON_SAMPLE = 16
+COMMON_SHINGLES = 1_000_000
+
 EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
 #: Row b: the order in which an empty bin b looks for a filled one.
 DONORS = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64) + np.uint64(7)).reshape(BINS, BINS), axis=1)
@@ -66,18 +75,36 @@ def digest(shingles: np.ndarray) -> bytes:
     return int(a).to_bytes(8, "big") + int(b).to_bytes(8, "big")
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
-        sets = shingle_sets(find_words(batch.column("text")))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("id"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([digest(s) if len(s) else None for s in sets], pa.binary()),
-                pa.array([buckets(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-            ],
-            ["id", "n_shingles", "node", "buckets"],
-        )
+def rarest(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first shingles of a set, in one order for all sets: those not in the sorted ``common`` ones, then by count.
+
+    Similar sets share at least ``least`` shingles, so the first that they share is followed by ``least - 1`` others in both.
+    """
+    least = -(-len(shingles) * SIMILARITY_PERCENT // 100)
+    at = np.searchsorted(common, shingles)
+    at[at == len(common)] = 0
+    seen = np.where(common[at] == shingles, counts[at], 0) if len(common) else np.zeros(len(shingles), np.int64)
+    return shingles[np.argsort(seen, kind="stable")[: len(shingles) - least + 1]]
+
+
+def sketcher(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Function from texts to their sketches, given the common shingles."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            sets = shingle_sets(find_words(batch.column("text")))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("id"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([digest(s) if len(s) else None for s in sets], pa.binary()),
+                    pa.array([buckets(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    pa.array([rarest(s, common, counts).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                ],
+                ["id", "n_shingles", "node", "buckets", "rare"],
+            )
+
+    return sketch
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,6 +116,25 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def full_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows (node, shingles) of the wanted nodes, once each."""
+    sets = texts.mapInArrow(_full_sets, "node binary, shingles array<long>").groupBy("node").agg(F.any_value("shingles").alias("shingles"))
+    return stored(sets.join(wanted.select("node").distinct(), "node", "left_semi"))
+
+
+def common_shingles(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several texts of a sample hold, sorted, and the number of these texts."""
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(COMMON_SAMPLE)) == 0).mapInArrow(_full_sets, "node binary, shingles array<long>")
+    seen = stored(sample.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1"))
+    least = 2
+    while seen.filter(F.col("n") >= least).count() > COMMON_SHINGLES:
+        least *= 2
+    found = seen.filter(F.col("n") >= least).toArrow()
+    common, counts = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(common)
+    return common[order], counts[order]
+
+
 def linked(asking: dict[bytes, np.ndarray], asked: dict[bytes, np.ndarray]) -> Iterator[tuple[bytes, bytes]]:
     """Links between the asking and the asked sets, by name: no more than are needed to join the same groups."""
     names, sizes = list(asked), np.array([len(s) for s in asked.values()])
@@ -191,8 +237,7 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def star_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Groups (node, component) that some turns of stars find among the members (node, size, bucket) of large families."""
-    sets = texts.mapInArrow(_full_sets, "node binary, shingles array<long>").groupBy("node").agg(F.any_value("shingles").alias("shingles"))
-    sets = stored(sets.join(members.select("node").distinct(), "node", "left_semi"))
+    sets = full_sets(texts, members)
     groups = members.limit(0).select("node", F.col("node").alias("component"))
     missed = members.limit(0).select("node", F.lit(0.0).alias("missed"))
     for turn in range(TURNS):
@@ -247,11 +292,37 @@ def family_links(nodes: DataFrame, members: DataFrame, rows: DataFrame, every_pa
     return links.union(groups) if groups is not None else links
 
 
+def missed_links(sketches: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
+    """All links (a, b) between different groups (node, component), by the rarest shingles in the sketches.
+
+    Two sets can only be similar if the rare shingles that they share, with all that come after them, are enough.
+    """
+    part = F.xxhash64(F.coalesce("component", "node")).alias("part")
+    placed = sketches.filter("node is not null").join(groups, "node", "left").select("node", "id", F.col("n_shingles").alias("size"), part, F.explode("rare").alias("shingle"))
+    between = stored(placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("shingle"))
+    members = stored(placed.join(between, "shingle").groupBy("shingle", "node", "size", "part").agg(F.min("id").alias("id")))
+    others = members.toDF("shingle", "b", "other_size", "other_part", "other_id")
+    small, large = F.least("size", "other_size"), F.greatest("size", "other_size")
+    needed = F.ceil((F.col("size") + F.col("other_size")) * SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - 1e-6)
+    after = F.ceil(large * SIMILARITY_PERCENT / 100) - 1
+    shared = (
+        members.withColumnRenamed("node", "a")
+        .join(others, "shingle")
+        .filter((F.col("a") < F.col("b")) & (F.col("part") != F.col("other_part")) & (small * 100 >= large * SIMILARITY_PERCENT))
+        .groupBy("a", "b", "size", "other_size")
+        .agg(F.count("*").alias("both"), F.min("id").alias("id"), F.min("other_id").alias("other_id"))
+    )
+    pairs = stored(shared.filter(F.col("both") + after >= needed))
+    ends = pairs.select(F.col("a").alias("node"), "id").union(pairs.select("b", "other_id"))
+    texts = rows.join(ends.select(F.col("id").alias("wanted")).distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+    return stored(compare(pairs.select("a", "b"), full_sets(texts, ends)).filter(F.col("percent") >= SIMILARITY_PERCENT).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", every_pair: bool = True) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of 0.75 or more.
 
-    Without ``every_pair``, families too large for one task are joined by stars alone, which is
-    faster and leaves out some links within them.
+    Without ``every_pair``, families too large for one task are joined by stars alone, and the links
+    that these leave out are found by rare shingles.
 
     Returns one row per input row: the id, ``n_shingles``, ``component_id`` (the smallest
     id that links lead to) and ``kept`` (true for the document with that id). A text
@@ -260,13 +331,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     group has no id. Needs a checkpoint folder.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketches = rows.mapInArrow(_sketch, with_id(rows, "n_shingles long, node binary, buckets array<long>")).checkpoint()
+    sketch = sketcher(*common_shingles(rows))
+    sketches = stored(rows.mapInArrow(sketch, with_id(rows, "n_shingles long, node binary, buckets array<long>, rare array<long>")))
     nodes = sketches.filter("node is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("buckets").alias("buckets")
     )
     members = nodes.select("node", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
     members = stored(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket").drop("n"))
     groups = connected(family_links(nodes, members, rows, every_pair))
+    missed = missed_links(sketches, groups, rows)
+    if not missed.isEmpty():
+        groups = connected(groups.toDF("a", "b").union(missed))
     smallest = nodes.select("node", "id").join(groups, "node").groupBy("component").agg(F.min("id").alias("component_id"))
     linked = groups.join(smallest, "component").select("node", F.col("component_id").alias("linked_id"))
     alone = nodes.select("node", F.col("id").alias("own_id"))

@@ -8,6 +8,7 @@ import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,16 @@ def test_large_family_of_edited_copies(spark):
     assert joined >= 0.99 * (len(texts) - len(set(group)))
 
 
+def test_links_that_no_bucket_shows_are_found(spark):
+    """Three made-up pairs of exactly 75 % that have no bucket in common, among texts that share their common words."""
+    pairs = [[f"w{i}x{k}" for k in range(8)] for i in (12054, 14848, 24054)]
+    sets = [near_dedup.shingle_sets(near_dedup.find_words(pa.array([" ".join(p), " ".join(p[:7])]))) for p in pairs]
+    assert not any((near_dedup.buckets(a) == near_dedup.buckets(b)).any() for a, b in sets)
+    texts = [" ".join(p[:n]) for p in pairs for n in (8, 7)] + [f"one line that all of these have and then text{i} more{i}" for i in range(30)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 if i < 6 else i for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("block", [near_dedup.BLOCK_SHINGLES, 2_000])
 def test_chain_of_shifted_copies_is_one_group(spark, monkeypatch, block):
     """Each text is like the next two only, so every link between neighbours counts; by the smaller block, the family fills many."""
