@@ -37,7 +37,7 @@ TURNS = 2
 #: Shingles that one side of a comparison within a task holds; a short text counts as LEAST_SHINGLES.
 BLOCK_SHINGLES = 1_000_000
 LEAST_SHINGLES = 200
-#: Up to so many ids of texts to compare are sent to every executor; above, all texts are shuffled to find them.
+#: Up to so many ids of texts to compare, or shared shingles, are sent to every executor; above, all rows are shuffled to find them.
 BROADCAST_IDS = 2_000_000
 #: Shingles of centres (8 bytes each) that may be sent to every executor; above, rows are shuffled.
 BROADCAST_SHINGLES = 1_000_000
@@ -300,7 +300,8 @@ def missed_links(sketches: DataFrame, groups: DataFrame, rows: DataFrame) -> Dat
     part = F.xxhash64(F.coalesce("component", "node")).alias("part")
     placed = sketches.filter("node is not null").join(groups, "node", "left").select("node", "id", F.col("n_shingles").alias("size"), part, F.explode("rare").alias("shingle"))
     between = stored(placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("shingle"))
-    members = stored(placed.join(between, "shingle").groupBy("shingle", "node", "size", "part").agg(F.min("id").alias("id")))
+    few = F.broadcast if between.count() <= BROADCAST_IDS else lambda table: table
+    members = stored(placed.join(few(between), "shingle").groupBy("shingle", "node", "size", "part").agg(F.min("id").alias("id")))
     others = members.toDF("shingle", "b", "other_size", "other_part", "other_id")
     small, large = F.least("size", "other_size"), F.greatest("size", "other_size")
     needed = F.ceil((F.col("size") + F.col("other_size")) * SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - 1e-6)
