@@ -22,13 +22,11 @@ from salesmart.llm import decontamination, jobs, language, near_dedup, pieces, r
 LEAST_SHARE = 0.3
 
 
-def _whole_rows(docs: DataFrame) -> DataFrame:
-    """Rows (row, text): a verdict on the text then comes with all columns of its own row."""
-    return docs.select(F.struct("*").alias("row"), "text")
-
-
 def _numbered_rows(docs: DataFrame) -> DataFrame:
-    """Rows (row, number), stored: verdicts then go by the row, whatever ids are missing or repeated."""
+    """Rows (row, number), stored: verdicts then go by the row, whatever ids are missing or repeated.
+
+    Only the number and the text need to pass through Python, not the whole row with its text a second time.
+    """
     return stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
 
 
@@ -40,13 +38,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.train(docs.filter(~jobs.held_out(F.col("doc_id"))))
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
+    rows = _numbered_rows(docs)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE)
-    return language.identify(_whole_rows(docs), model, "row").filter(known).select("row.*")
+    unknown = language.identify(rows.select("number", "row.text"), model, "number").filter(~known).select("number")
+    return rows.join(stored(unknown), "number", "left_anti").select("row.*")
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are very short or mostly repeat themselves."""
-    return repetition.repetition_rules(_whole_rows(docs), "row").filter("kept").select("row.*")
+    rows = _numbered_rows(docs)
+    failed = repetition.repetition_rules(rows.select("number", "row.text"), "number").filter("not kept").select("number")
+    return rows.join(stored(failed), "number", "left_anti").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from salesmart.llm import language, repetition
 
 made = random.Random(8)
 WORDS = ["".join(made.choices("abcdefghij", k=6)) for _ in range(500)]
@@ -54,6 +55,15 @@ def test_quality_stage(spark, folder):
     assert same(left(spark, folder, "quality"), [r for r in ROWS if r[0] not in (4, 5, 6, 7, 8)])
 
 
+@pytest.mark.parametrize(("stage", "operator"), [("language", (language, "identify")), ("quality", (repetition, "repetition_rules"))])
+def test_verdicts_need_no_whole_rows(spark, folder, monkeypatch, stage, operator):
+    """Whole rows would hold every text twice in a Python worker's memory."""
+    seen, judge = [], getattr(*operator)
+    monkeypatch.setattr(*operator, lambda docs, *options: seen.append(docs.dtypes) or judge(docs, *options))
+    left(spark, folder, stage)
+    assert seen and all(types == [("number", "bigint"), ("text", "string")] for types in seen)
+
+
 def test_near_duplicates_go_by_row(spark, folder):
     assert same(left(spark, folder, "near_duplicates"), [r for i, r in enumerate(ROWS) if i not in (1, 3, 4)])
 
