@@ -11,8 +11,8 @@ In a family too large for one task, star-shaped pairs (centre to member) first j
 some n comparisons a turn. Then only texts outside its largest group are compared with all others.
 
 Buckets miss a similar pair now and then. So every text also names its rarest shingles, a quarter of
-them and one: two similar texts always share one of these. Texts of different groups that share
-enough of them are compared in full, which leaves no link out.
+them and one: two similar texts always share one of these. Texts of different families that share
+enough of them are compared in full, which leaves no link out. Within a family this is done already.
 """
 
 from __future__ import annotations
@@ -268,8 +268,11 @@ def large_family_cells(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return asked.union(asks).select("id", F.xxhash64("family", "x", "y").alias("cell"), "asks", (~F.col("asks")).alias("asked"))
 
 
-def family_links(nodes: DataFrame, members: DataFrame, rows: DataFrame, every_pair: bool) -> DataFrame:
-    """Links (a, b) that join the groups of all nodes (node, id), whose texts are in the rows (id, text)."""
+def family_links(nodes: DataFrame, members: DataFrame, rows: DataFrame, every_pair: bool) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) that join the groups of all nodes (node, id), whose texts are in the rows (id, text).
+
+    Also returns the rows (node, family) of the families in which no link is left to be found.
+    """
     centres = members.groupBy("bucket").agg(F.min("node").alias("b"))
     families = connected(members.join(centres, "bucket").select(F.col("node").alias("a"), "b"))
     load = F.greatest("n_shingles", F.lit(LEAST_SHINGLES)).alias("load")
@@ -281,24 +284,28 @@ def family_links(nodes: DataFrame, members: DataFrame, rows: DataFrame, every_pa
     sizes = placed.groupBy("family").agg(F.sum("load").alias("total"))
     large = stored(sizes.filter(F.col("total") > BLOCK_SHINGLES).select("family"))
     cells = placed.join(large, "family", "left_anti").select("id", F.xxhash64("family").alias("cell"), F.lit(True).alias("asks"), F.lit(True).alias("asked"))
-    groups = None
+    groups, settled = None, placed.select("node", "family")
     if not large.isEmpty():
         crowd = stored(placed.join(large, "family"))
         groups = star_groups(stored(members.join(crowd.select("node"), "node", "left_semi")), texts.join(crowd.select(F.col("id").alias("wanted")).distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi"))
         if every_pair:
             cells = cells.union(large_family_cells(crowd, groups))
+        else:
+            settled = settled.join(large, "family", "left_anti").select("node", "family")
     dealt = texts.join(cells.withColumnRenamed("id", "wanted"), F.col("id").eqNullSafe(F.col("wanted"))).select("cell", "asks", "asked", "text")
     links = dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(_links, "a binary, b binary")
-    return links.union(groups) if groups is not None else links
+    return links.union(groups) if groups is not None else links, settled
 
 
-def missed_links(sketches: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
+def missed_links(sketches: DataFrame, groups: DataFrame, settled: DataFrame, rows: DataFrame) -> DataFrame:
     """All links (a, b) between different groups (node, component), by the rarest shingles in the sketches.
 
-    Two sets can only be similar if the rare shingles that they share, with all that come after them, are enough.
+    Texts of one settled family (node, family) are not compared again: a text that is just too different from
+    a large family would otherwise make a pair with each of its members. Two sets can only be similar if the rare shingles that they share, with all that come after them, are enough.
     """
-    part = F.xxhash64(F.coalesce("component", "node")).alias("part")
-    placed = sketches.filter("node is not null").join(groups, "node", "left").select("node", "id", F.col("n_shingles").alias("size"), part, F.explode("rare").alias("shingle"))
+    parts = groups.join(settled, "node", "full").select("node", F.coalesce("family", "component").alias("part"))
+    part = F.xxhash64(F.coalesce("part", "node")).alias("part")
+    placed = sketches.filter("node is not null").join(parts, "node", "left").select("node", "id", F.col("n_shingles").alias("size"), part, F.explode("rare").alias("shingle"))
     between = stored(placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("shingle"))
     few = F.broadcast if between.count() <= BROADCAST_IDS else lambda table: table
     members = stored(placed.join(few(between), "shingle").groupBy("shingle", "node", "size", "part").agg(F.min("id").alias("id")))
@@ -339,8 +346,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     members = nodes.select("node", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
     members = stored(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket").drop("n"))
-    groups = connected(family_links(nodes, members, rows, every_pair))
-    missed = missed_links(sketches, groups, rows)
+    links, settled = family_links(nodes, members, rows, every_pair)
+    groups = connected(links)
+    missed = missed_links(sketches, groups, settled, rows)
     if not missed.isEmpty():
         groups = connected(groups.toDF("a", "b").union(missed))
     smallest = nodes.select("node", "id").join(groups, "node").groupBy("component").agg(F.min("id").alias("component_id"))

@@ -99,6 +99,18 @@ def test_links_that_no_bucket_shows_are_found(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 if i < 6 else i for i in range(len(texts))}
 
 
+def test_texts_of_a_family_are_not_compared_twice(spark, monkeypatch):
+    """A made-up text shares 74 % with each of 12 near copies: their family has settled that it stays alone."""
+    words, compared = [f"w{i}" for i in range(200)], []
+    texts = [" ".join([*words, f"end{i}"]) for i in range(12)] + [" ".join([*words[:172], *(f"x{i}" for i in range(29))])]
+    compare = near_dedup.compare
+    monkeypatch.setattr(near_dedup, "COMMON_SAMPLE", 1 << 30)
+    monkeypatch.setattr(near_dedup, "compare", lambda pairs, sets: compared.append(pairs.count()) or compare(pairs, sets))
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {**dict.fromkeys(range(12), 0), 12: 12}
+    assert sum(compared) == 0
+
+
 @pytest.mark.parametrize("block", [near_dedup.BLOCK_SHINGLES, 2_000])
 def test_chain_of_shifted_copies_is_one_group(spark, monkeypatch, block):
     """Each text is like the next two only, so every link between neighbours counts; by the smaller block, the family fills many."""
