@@ -138,10 +138,15 @@ class Transducer:
         text = b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace").replace(BLANK, " ")
         return text[1:] if text[:1] == " " else text
 
+    def forget(self) -> None:
+        """Give back the memory of parts and borders seen so far; they are found again when needed."""
+        self.known.clear()
+        self.borders.clear()
+
 
 @lru_cache(maxsize=2)
 def transducer(model: bytes) -> Transducer:
-    """One transducer per worker and model, so that later tasks find its parts known."""
+    """One transducer per worker and model. Workers outlive their tasks, so each task ends with ``forget``."""
     return Transducer(model)
 
 
@@ -157,18 +162,21 @@ def encode_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(model.value)
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                texts = part.column("text").to_pylist()
-                found = [None if text is None else machine.encode(text) for text in texts]
-                same = [None if text is None else machine.decode(ids) == text.replace(BLANK, " ") for text, ids in zip(texts, found, strict=True)]
-                counts = np.array([len(ids or ()) for ids in found])
-                flat = np.fromiter((i for ids in found if ids for i in ids), np.int32, counts.sum())
-                missing = pa.array([ids is None for ids in found])
-                offsets = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
-                pieces = pa.ListArray.from_arrays(offsets, pa.array(flat), mask=missing)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pieces, pa.array(counts, pa.int64()), pa.array(same, pa.bool_())], ["id", "pieces", "n_pieces", "restored"])
+        try:
+            for batch in batches:
+                for start in range(0, len(batch), 256):
+                    part = batch.slice(start, 256)
+                    texts = part.column("text").to_pylist()
+                    found = [None if text is None else machine.encode(text) for text in texts]
+                    same = [None if text is None else machine.decode(ids) == text.replace(BLANK, " ") for text, ids in zip(texts, found, strict=True)]
+                    counts = np.array([len(ids or ()) for ids in found])
+                    flat = np.fromiter((i for ids in found if ids for i in ids), np.int32, counts.sum())
+                    missing = pa.array([ids is None for ids in found])
+                    offsets = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
+                    pieces = pa.ListArray.from_arrays(offsets, pa.array(flat), mask=missing)
+                    yield pa.RecordBatch.from_arrays([part.column("id"), pieces, pa.array(counts, pa.int64()), pa.array(same, pa.bool_())], ["id", "pieces", "n_pieces", "restored"])
+        finally:
+            machine.forget()
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = with_id(rows, "pieces array<int>, n_pieces long, restored boolean")

@@ -224,6 +224,23 @@ def test_pieces_equal_the_library_and_restore_the_text(spark, docs, nothing):
     assert pieces.encode_texts(nothing, path).count() == 0
 
 
+def test_workers_forget_encoded_parts(spark, docs):
+    path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    assert pieces.encode_texts(docs, path).agg(F.sum("n_pieces")).first()[0] > 0
+
+    with open(path, "rb") as file:
+        model = file.read()
+
+    def remembered(batches):
+        for _ in batches:
+            cached = pieces.transducer.cache_info().currsize
+            machine = pieces.transducer(model)
+            yield pa.RecordBatch.from_arrays([pa.array([cached]), pa.array([len(machine.known) + len(machine.borders)])], ["cached", "parts"])
+
+    found = spark.range(0, 64, 1, 64).mapInArrow(remembered, "cached long, parts long").agg(F.sum("cached"), F.sum("parts")).first()
+    assert found[0] > 0 and found[1] == 0
+
+
 def test_models_of_piece_probabilities_are_refused():
     """Their best path is another one, so the ids would be wrong."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
