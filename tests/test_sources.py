@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from salesmart.sources.jdbc import slicing_for
-from salesmart.sources.landing import file_records, list_files, name_matcher
+from salesmart.sources.landing import file_records, largest_first, list_files, name_matcher
 
 
 def test_slicing_covers_the_bounds_and_caps_partitions():
@@ -83,3 +83,10 @@ def test_warehouse_location_comes_from_the_session(spark, tmp_path):
         assert warehouse_root(spark) == str(tmp_path / "wh")
     finally:
         spark.conf.set(WAREHOUSE_CONF, before)
+
+
+def test_many_small_files_do_not_make_python_take_as_many_large_ones(spark):
+    files = spark.range(0, 1064, 1, 1).selectExpr("cast(id as string) AS path", "repeat('x', if(id < 1000, 1, 500000)) AS content")
+    batches = [len(bytes(b)) for b in largest_first(files).rdd._jrdd.collect()]
+    assert sum(batches) > 64 * 500_000
+    assert max(batches) < 3_000_000
